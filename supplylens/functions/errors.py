@@ -25,7 +25,8 @@ def error_type(message) -> Column:
     """Normalized error text: perfect duplicates first, then logical ones."""
     m = _col(message)
     perfect = F.replace(m, F.lit(rules.PERFECT_DUPLICATE_FROM), F.lit(rules.PERFECT_DUPLICATE_TO))
-    return F.regexp_replace(perfect, rules.LOGICAL_DUPLICATE_PATTERN,
+    # (?d): only '\n' ends a line for '.', as in Python's re.
+    return F.regexp_replace(perfect, "(?d)" + rules.LOGICAL_DUPLICATE_PATTERN,
                             rules.LOGICAL_DUPLICATE_REPLACEMENT)
 
 
@@ -202,9 +203,17 @@ def integer_text(text) -> Column:
 def percent_label(part, total) -> Column:
     """``100 * part / total`` rounded half up to two decimals, as ``12.34%``.
 
-    Decimal arithmetic keeps the exact value, so rounding is half up and the
-    text always shows two decimals.
+    Integer arithmetic on hundredths of a percent keeps the rounding exact
+    at any table size: cents = floor((20000 * part + total) / (2 * total)).
+    Null when ``total`` is 0 or null.
     """
-    ratio = F.try_divide(_col(part).cast("decimal(38,6)") * F.lit(100),
-                         _col(total).cast("decimal(38,6)"))
-    return F.concat(F.round(ratio, 2).cast("decimal(38,2)").cast("string"), F.lit("%"))
+    p = _col(part).cast("bigint")
+    t = _col(total).cast("bigint")
+    x = F.lit(20000) * p + t
+    y = F.lit(2) * t
+    # x - (x mod y) is a multiple of y, so the decimal division is exact.
+    cents = F.when(t > 0, ((x - F.pmod(x, y)).cast("decimal(38,0)")
+                           / y.cast("decimal(38,0)")).cast("bigint"))
+    whole = ((cents - F.pmod(cents, F.lit(100))) / 100).cast("bigint")
+    return F.concat(whole.cast("string"), F.lit("."),
+                    F.lpad(F.pmod(cents, F.lit(100)).cast("string"), 2, "0"), F.lit("%"))

@@ -78,14 +78,17 @@ def catalog_change_log(spark, tables_dir):
 
 # --- from landed files ----------------------------------------------------------
 
-def feeds_from_files(files: DataFrame) -> dict[str, DataFrame]:
+def feeds_from_files(files: DataFrame, cache: bool = True) -> dict[str, DataFrame]:
     """Decode landed files into supplier and product feed lines.
 
     Returns ``fournisseur`` and ``produit`` line tables (stored feed column
     names) and ``file_rejects`` (file_name, kind, reason) for files that are
-    not feeds or do not decode.
+    not feeds or do not decode.  With ``cache`` the decoded files are kept
+    in memory, since every output reads them; call ``release`` afterwards.
     """
     decoded = landed.decode_feed_files(files)
+    if cache:
+        decoded = decoded.persist()
     lines = landed.feed_lines(decoded)
     names = landed.header_names(lines)
     out = {"file_rejects": decoded.where(F.col("reason").isNotNull())
@@ -95,9 +98,15 @@ def feeds_from_files(files: DataFrame) -> dict[str, DataFrame]:
         if rules.REF not in table.columns:
             table = table.withColumn(rules.REF, F.lit(None).cast("string"))
         out[kind] = table
+    out["_cached"] = decoded
     return out
 
 
+def release(feeds: dict[str, DataFrame]) -> None:
+    """Drop the cached decoded files of ``feeds_from_files``."""
+    feeds["_cached"].unpersist()
+
+
 def refresh_catalog_from_files(spark, tables_dir):
     """List, route, decode and upsert the landed feed files, then merge them
     into the catalog; returns the new catalog version."""
@@ -107,7 +116,9 @@ def refresh_catalog_from_files(spark, tables_dir):
     outputs = cat.refresh_catalog(catalog, feeds["fournisseur"], feeds["produit"])
     outputs["file_rejects"] = feeds["file_rejects"]
     out_dir = work_dir(spark, "refresh_catalog_from_files")
-    return write_refresh(outputs, out_dir, [table_path(tables_dir, "catalog")])["catalog"]
+    written = write_refresh(outputs, out_dir, [table_path(tables_dir, "catalog")])
+    release(feeds)
+    return written["catalog"]
 
 
 def route_files(spark, tables_dir):
