@@ -137,10 +137,18 @@ def explain_cell_en(cell, edge) -> Column:
     ``<lot> <value> not found in <entity>``; other parts are dropped.
     """
     entity = edge_entity(edge)
-    parts = F.split(_col(cell), ",")
-    kept = F.filter(parts, lambda p: lot_name(p) != "")
+    # Each regex runs once per part; the choices below read struct fields.
+    parts = F.transform(F.split(_col(cell), ","), lambda p: F.struct(
+        F.regexp_extract(p, rules.LOT_NAME_PATTERNS[0], 1).alias("n1"),
+        F.regexp_extract(p, rules.LOT_NAME_PATTERNS[1], 1).alias("n2"),
+        F.regexp_extract(p, rules.LOT_VALUE_PATTERNS[0], 1).alias("v1"),
+        F.regexp_extract(p, rules.LOT_VALUE_PATTERNS[1], 1).alias("v2")))
+    named = F.transform(parts, lambda x: F.struct(
+        F.when(x["n1"] != "", x["n1"]).otherwise(x["n2"]).alias("name"),
+        F.when(x["v1"] != "", x["v1"]).otherwise(x["v2"]).alias("value")))
+    kept = F.filter(named, lambda x: x["name"] != "")
     sentences = F.transform(
-        kept, lambda p: F.concat(lot_name(p), F.lit(" "), lot_value(p),
+        kept, lambda x: F.concat(x["name"], F.lit(" "), x["value"],
                                  F.lit(" not found in "), entity))
     return F.array_join(sentences, rules.CELL_SEPARATOR)
 

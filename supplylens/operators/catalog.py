@@ -33,7 +33,7 @@ def feed_rejects(feeds: dict[str, DataFrame], key: str = rules.REF) -> DataFrame
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.dropDuplicates(["kind", "source_file", "line_no"])
+    return out.distinct()
 
 
 def stage_last_lines(feed: DataFrame, key: str = rules.REF,
@@ -161,7 +161,7 @@ def supplier_feed_conflicts(feed: DataFrame, key: str = rules.REF,
                             supplier: str = rules.SUPPLIER) -> DataFrame:
     """References the supplier feed attributes to two or more suppliers."""
     lines = feed.where(F.col(key).isNotNull() & F.col(supplier).isNotNull()).select(
-        key, supplier, *rules.FEED_ORDER).dropDuplicates(["source_file", "line_no"])
+        key, supplier, *rules.FEED_ORDER).distinct()
     per_pair = lines.groupBy(key, supplier).agg(
         F.count(F.lit(1)).alias("n"), F.max(F.struct(*rules.FEED_ORDER)).alias("last"))
     per_key = per_pair.groupBy(key).agg(
@@ -180,7 +180,7 @@ def supplier_assignment_history(feed: DataFrame, key: str = rules.REF,
     columns and the supplier.
     """
     lines = feed.where(F.col(key).isNotNull()).select(
-        key, supplier, *rules.FEED_ORDER).dropDuplicates(["source_file", "line_no"])
+        key, supplier, *rules.FEED_ORDER).distinct()
     w = Window.partitionBy(key).orderBy(*rules.FEED_ORDER)
     prev = F.lag(F.struct(F.col(supplier).alias("s")), 1).over(w)
     starts = lines.withColumn(

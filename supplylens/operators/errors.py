@@ -37,12 +37,15 @@ def data_columns(log: DataFrame, key: Sequence[str] = rules.LINE_KEY) -> list[st
 def distinct_lines(log: DataFrame, *columns) -> DataFrame:
     """Each (log_file, line_no) once, keeping only the given columns.
 
-    Redelivered copies of a line are identical, so keeping any copy is
-    exact.  Derived columns can be passed as Column expressions; computing
-    narrow results before the de-duplication keeps the shuffle small.
+    Redelivered copies of a line are identical rows, so ``distinct`` over
+    the projected columns keeps exactly one copy per line.  It plans as a
+    hash aggregate with map-side pre-aggregation (``dropDuplicates`` on
+    string columns would plan a sort aggregate).  Derived columns can be
+    passed as Column expressions; computing narrow results before the
+    de-duplication keeps the shuffle small.
     """
     cols = [F.col(c) if isinstance(c, str) else c for c in columns]
-    return log.select(*LINE_COLS, *cols).dropDuplicates(LINE_COLS)
+    return log.select(*LINE_COLS, *cols).distinct()
 
 
 def has_content(log: DataFrame, key: Sequence[str] = rules.LINE_KEY) -> Column:
@@ -67,7 +70,7 @@ def classify_quality_type(log: DataFrame) -> DataFrame:
 
 def drop_empty_rows(log: DataFrame) -> DataFrame:
     """Lines holding at least one value besides their key."""
-    return log.where(has_content(log)).dropDuplicates(LINE_COLS)
+    return log.where(has_content(log)).distinct()
 
 
 def split_by_error_class(log: DataFrame) -> DataFrame:
@@ -83,7 +86,7 @@ def column_fill_profile(log: DataFrame) -> DataFrame:
     One aggregation pass computes every column's count at once.
     """
     cols = data_columns(log)
-    lines = log.dropDuplicates(LINE_COLS)
+    lines = log.distinct()
     counts = lines.agg(*[F.count(F.col(c)).alias(c) for c in cols])
     stacked = counts.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).alias("non_null")) for c in cols
@@ -145,7 +148,9 @@ def edge_cells(entries: Column, render) -> Column:
     """Map edge -> that line's entries of the edge rendered and joined by ``,\\n``.
 
     ``render`` turns one entry struct into text.  Entries keep message
-    order; the work stays inside the row, so nothing is shuffled.
+    order; the work stays inside the row, so nothing is shuffled.  Pass a
+    column reference for ``entries`` (not the extraction expression): it
+    is read several times.
     """
     edges = F.array_distinct(F.transform(entries, lambda e: e["edge"]))
     cells = F.transform(
@@ -160,6 +165,11 @@ def _entry_as_text(e: Column) -> Column:
     return fx.entry_text(e["edge"], e["detail"])
 
 
+def with_entries(df: DataFrame, err_type: str = "ErrorType", name: str = "__entries") -> DataFrame:
+    """Add the missing-link entries array as a column, extracted once per row."""
+    return df.withColumn(name, fx.missing_entries(F.col(err_type)))
+
+
 def pivot_missing_edges(log: DataFrame) -> DataFrame:
     """Long form of the per-edge pivot: (log_file, line_no, edge, cell)."""
     lines = missing_entry_lines(log)
@@ -239,13 +249,16 @@ def drop_all_duplicates(log: DataFrame,
 
 
 def first_line_flag(df: DataFrame, key: str, order: Sequence[str] = rules.LINE_KEY,
-                    name: str = "__is_first") -> DataFrame:
+                    name: str = "__is_first", source: DataFrame | None = None) -> DataFrame:
     """Flag the first line (in ``order``) of every key value; null keys form one group.
 
     The first position per key comes from a partially aggregated ``min`` and
     is joined back; with AQE the join is skew-split or broadcast at runtime.
+    ``source`` (columns key and order) may supply the same lines from a
+    cheaper plan; by default they come from ``df``.
     """
-    firsts = df.groupBy(F.col(key).alias("__first_key")).agg(
+    src = df if source is None else source
+    firsts = src.groupBy(F.col(key).alias("__first_key")).agg(
         F.min(F.struct(*order)).alias("__first_pos"))
     joined = df.join(firsts, df[key].eqNullSafe(firsts["__first_key"]), "left")
     return joined.select(
@@ -253,13 +266,14 @@ def first_line_flag(df: DataFrame, key: str, order: Sequence[str] = rules.LINE_K
         (F.struct(*[df[c] for c in order]) == F.col("__first_pos")).alias(name))
 
 
-def blank_repeats(df: DataFrame, key: str, protected: Sequence[str]) -> DataFrame:
+def blank_repeats(df: DataFrame, key: str, protected: Sequence[str],
+                  source: DataFrame | None = None) -> DataFrame:
     """Keep the first line per key whole; blank unprotected cells of later lines.
 
     Later lines are kept, with every unprotected column (the key included)
-    set to ''.
+    set to ''.  ``source`` is passed to ``first_line_flag``.
     """
-    flagged = first_line_flag(df, key)
+    flagged = first_line_flag(df, key, source=source)
     out = []
     for c in df.columns:
         if c in protected:
@@ -287,7 +301,7 @@ def kpi_lines(log: DataFrame) -> DataFrame:
     keyed = keyed.where(F.col("__et").isNotNull() & F.col("ParentType").isNotNull()
                         & F.col("Manufacturer").isNotNull() & F.col("Date").isNotNull())
     return keyed.select(*LINE_COLS, "ParentType", "Manufacturer", "Date",
-                        fx.kpi_type("__et").alias("KPIType")).dropDuplicates(LINE_COLS)
+                        fx.kpi_type("__et").alias("KPIType")).distinct()
 
 
 def kpi_counts(lines: DataFrame) -> DataFrame:

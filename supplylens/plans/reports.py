@@ -34,14 +34,22 @@ class QualityReport:
     logical: DataFrame
     perfect: DataFrame
     missing: DataFrame
-    kpi: DataFrame | None = None
+    log: DataFrame | None = None
 
     def sections(self) -> dict[str, DataFrame]:
         return {"logical": self.logical, "perfect": self.perfect, "missing": self.missing}
 
+    def kpi(self) -> DataFrame:
+        """The report's KPI table, computed only when asked for."""
+        return ops.error_kpi(self.log)
+
 
 def empty_columns(lines: DataFrame, candidates: list[str]) -> list[str]:
-    """Columns that are null in every line (one aggregation, one row back)."""
+    """Columns that are null in every line (one aggregation, one row back).
+
+    Redelivered copies repeat a line's values, so counting over the raw
+    rows gives the same zero / non-zero answer without de-duplicating.
+    """
     if not candidates:
         return []
     counts = lines.agg(*[F.count(F.col(c)).alias(c) for c in candidates]).first()
@@ -49,9 +57,18 @@ def empty_columns(lines: DataFrame, candidates: list[str]) -> list[str]:
 
 
 def edge_names(log: DataFrame, limit: int) -> list[str] | None:
-    """Distinct edges in first-seen order, or None when there are more than ``limit``."""
-    ranked = ops.missing_edge_columns(log).where(F.col("rank") <= limit + 1)
-    names = [r["edge"] for r in ranked.orderBy("rank").select("edge").collect()]
+    """Distinct edges in first-seen order, or None when there are more than ``limit``.
+
+    One pass: each edge's first (line, position) by a partially aggregated
+    ``min``, then the first ``limit + 1`` edges by a top-k; copies of a line
+    carry the same entries, so no de-duplication is needed.
+    """
+    entries = log.select(*ops.LINE_COLS, F.explode(
+        fx.missing_entries(fx.error_type(rules.ERROR_MESSAGE))).alias("e"))
+    firsts = entries.groupBy(F.col("e.edge").alias("edge")).agg(
+        F.min(F.struct(*ops.LINE_COLS, F.col("e.pos").alias("pos"))).alias("first"))
+    rows = firsts.orderBy("first", "edge").limit(limit + 1).select("edge").collect()
+    names = [r["edge"] for r in rows]
     return None if len(names) > limit else names
 
 
@@ -68,22 +85,34 @@ def _with_edge_cells(section: DataFrame, cells: Column, edges: list[str] | None)
 def _prepare(log: DataFrame, renames: dict[str, str]) -> tuple[DataFrame, list[str]]:
     """Distinct, non-empty lines with ErrorType in place of the message and
     all-null columns removed; returns (lines, dropped columns)."""
-    lines = log.dropDuplicates(ops.LINE_COLS)
-    lines = lines.where(ops.has_content(lines))
-    cols = [c for c in lines.columns if c != rules.ERROR_MESSAGE]
-    lines = lines.select(*[F.col(c).alias(renames.get(c, c)) for c in cols],
-                         fx.error_type(rules.ERROR_MESSAGE).alias("ErrorType"))
-    candidates = [c for c in lines.columns if c not in ops.LINE_COLS and c != "ErrorType"]
-    dropped = empty_columns(lines, candidates)
-    return lines.drop(*dropped), dropped
+    candidates = [c for c in ops.data_columns(log) if c != rules.ERROR_MESSAGE]
+    dropped = empty_columns(log, candidates)
+    cols = [c for c in log.columns if c != rules.ERROR_MESSAGE and c not in dropped]
+    err = fx.error_type(rules.ERROR_MESSAGE)
+    # ErrorType and the section are computed before the de-duplication, so
+    # the message regex runs once per row and later filters read columns.
+    lines = log.where(ops.has_content(log)).select(
+        *[F.col(c).alias(renames.get(c, c)) for c in cols],
+        err.alias("ErrorType"), fx.section(err).alias("__section")).distinct()
+    return lines, dropped
+
+
+def missing_line_keys(log: DataFrame, key: str, alias: str) -> DataFrame:
+    """(key, log_file, line_no) of missing-relationship lines, from three columns.
+
+    The message rewrites never touch its first 20 characters when it starts
+    with the missing-relationship prefix, and never create that prefix, so
+    the raw message's prefix decides the section without the regex.
+    """
+    prefix = dict(rules.SECTION_PREFIXES)["missing"]
+    return log.where(F.col(rules.ERROR_MESSAGE).startswith(prefix)).select(
+        F.col(key).alias(alias), *ops.LINE_COLS)
 
 
 def quality_report_en(log: DataFrame, max_edge_columns: int = MAX_EDGE_COLUMNS) -> QualityReport:
     """English triage report: KPI plus three stamped, explained sections."""
-    kpi = ops.error_kpi(log)
     lines, _ = _prepare(log, EN_RENAMES)
     lines = lines.withColumn("DataQualityType", fx.quality_type("ErrorType"))
-    lines = lines.withColumn("__section", fx.section("ErrorType"))
 
     def stamp(df: DataFrame) -> DataFrame:
         extra = []
@@ -102,16 +131,17 @@ def quality_report_en(log: DataFrame, max_edge_columns: int = MAX_EDGE_COLUMNS)
     missing = stamp(lines.where(F.col("__section") == "missing"))
 
     edges = edge_names(log, max_edge_columns)
-    entries = fx.missing_entries(F.col("ErrorType"))
-    cells = ops.edge_cells(entries, lambda e: fx.entry_text(e["edge"], e["detail"]))
+    missing = ops.with_entries(missing)
+    cells = ops.edge_cells(F.col("__entries"), lambda e: fx.entry_text(e["edge"], e["detail"]))
     explained = F.transform_values(cells, lambda k, v: fx.explain_cell_en(v, k))
-    missing = _with_edge_cells(missing, explained, edges)
+    missing = _with_edge_cells(missing, explained, edges).drop("__entries")
     protected = _protected(missing.columns, edges, ["ParentType", "TraceNumber", "TraceType",
                                                     "ErrorType", "missing_links"])
-    missing = ops.blank_repeats(missing, "ParentId", protected) \
-        if "ParentId" in missing.columns else missing
+    if "ParentId" in missing.columns:
+        missing = ops.blank_repeats(missing, "ParentId", protected,
+                                    source=missing_line_keys(log, rules.TRACE_ID, "ParentId"))
     missing = missing.drop("ErrorType")
-    return QualityReport(logical=logical, perfect=perfect, missing=missing, kpi=kpi)
+    return QualityReport(logical=logical, perfect=perfect, missing=missing, log=log)
 
 
 def _protected(columns: list[str], edges: list[str] | None, names: list[str]) -> list[str]:
@@ -122,7 +152,6 @@ def _protected(columns: list[str], edges: list[str] | None, names: list[str]) ->
 def quality_report_fr(log: DataFrame, max_edge_columns: int = MAX_EDGE_COLUMNS) -> QualityReport:
     """French triage report: three sections, missing links explained in French."""
     lines, _ = _prepare(log, {})
-    lines = lines.withColumn("__section", fx.section("ErrorType"))
 
     def body(df: DataFrame) -> DataFrame:
         return df.drop("__section")
@@ -134,12 +163,14 @@ def quality_report_fr(log: DataFrame, max_edge_columns: int = MAX_EDGE_COLUMNS)
     edges = edge_names(log, max_edge_columns)
     trace_type = F.col(rules.TRACE_TYPE) if rules.TRACE_TYPE in missing.columns \
         else F.lit(None).cast("string")
-    cells = ops.french_cells(fx.missing_entries(F.col("ErrorType")), trace_type)
-    missing = _with_edge_cells(missing, cells, edges)
+    missing = ops.with_entries(missing)
+    cells = ops.french_cells(F.col("__entries"), trace_type)
+    missing = _with_edge_cells(missing, cells, edges).drop("__entries")
     protected = _protected(missing.columns, edges, [rules.TRACE_TYPE, rules.TRACE_NUMBER,
                                                     "ErrorType", "missing_links"])
-    missing = ops.blank_repeats(missing, rules.TRACE_ID, protected) \
-        if rules.TRACE_ID in missing.columns else missing
+    if rules.TRACE_ID in missing.columns:
+        missing = ops.blank_repeats(missing, rules.TRACE_ID, protected,
+                                    source=missing_line_keys(log, rules.TRACE_ID, rules.TRACE_ID))
     missing = missing.drop("ErrorType")
     return QualityReport(logical=logical, perfect=perfect, missing=missing)
 

@@ -11,9 +11,23 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over every core when it yields fewer splits than cores.
+
+    A table stored as one Parquet row group is read by a single task, which
+    leaves the rest of the cluster idle during the per-row work that
+    follows.  Large tables have many splits and are returned unchanged, so
+    this adds a shuffle only where the data is small.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``base_dir`` (``<base_dir>/<name>.parquet``)."""
-    return spark.read.parquet(table_path(base_dir, name))
+    return spread(spark.read.parquet(table_path(base_dir, name)))
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
