@@ -9,7 +9,7 @@ Steps, each a DataFrame -> DataFrame function:
   where the new value is null, with insert-only columns.
 
 All "last line wins" steps are a ``max`` over a struct that starts with the
-order columns: a partially aggregated hash aggregate, so a reference that
+order columns, aggregated partially before the shuffle, so a reference that
 repeats a million times is collapsed map-side before the shuffle.
 """
 

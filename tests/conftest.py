@@ -36,6 +36,11 @@ def tables_medium() -> str:
     return os.path.join(data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def tables_large() -> str:
+    return os.path.join(data_root(), "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def tables_odd() -> str:
     """Small copy of the tables with nulls, repeated rows and repeated keys."""
