@@ -22,23 +22,32 @@ from pyspark.sql import functions as F
 
 from supplylens import rules
 from supplylens.functions import errors as fx
-from supplylens.operators.errors import distinct_lines
 from supplylens.session import checkpoint_root
 
 
 def lot_links(log: DataFrame) -> DataFrame:
-    """(trace, lot) edges of lots that link at least two distinct traces."""
-    entries = distinct_lines(
-        log.where(F.col(rules.TRACE_ID).isNotNull()), F.col(rules.TRACE_ID),
-        fx.missing_entries(fx.error_type(rules.ERROR_MESSAGE)).alias("entries"))
-    missing = entries.select(rules.TRACE_ID, F.explode("entries").alias("e")).select(
-        rules.TRACE_ID, fx.lot_value(F.col("e.detail")).alias("lot")).where(F.col("lot") != "")
-    carriers = distinct_lines(
-        log.where(F.col(rules.TRACE_ID).isNotNull() & F.col(rules.LOT_NUMBER).isNotNull()),
-        F.col(rules.TRACE_ID), F.col(rules.LOT_NUMBER).alias("lot"))
-    sides = (missing.select(rules.TRACE_ID, "lot", F.lit(1).alias("m"), F.lit(0).alias("c"))
-             .unionByName(carriers.select(rules.TRACE_ID, "lot", F.lit(0).alias("m"),
-                                          F.lit(1).alias("c"))))
+    """(trace, lot) edges of lots that link at least two distinct traces.
+
+    One scan: every line gives the lots its missing-link entries name (the
+    missing side) and the lot it carries (the carrier side).  Links are a
+    set of (trace, lot) pairs, so redelivered copies of a line change
+    nothing and need no de-duplication; the per-(lot, trace) aggregate is
+    combined map-side.
+    """
+    prefix = dict(rules.SECTION_PREFIXES)["missing"]
+    msg = F.col(rules.ERROR_MESSAGE)
+    # The raw prefix decides the section, so the entry regex only runs on
+    # missing-relationship messages.
+    entries = F.when(msg.startswith(prefix), fx.missing_entries(fx.error_type(rules.ERROR_MESSAGE))) \
+        .otherwise(F.array())
+    missing = F.transform(entries, lambda e: F.struct(fx.lot_value(e["detail"]).alias("lot"),
+                                                        F.lit(1).alias("m"), F.lit(0).alias("c")))
+    carried = F.when(F.col(rules.LOT_NUMBER).isNotNull(), F.array(F.struct(
+        F.col(rules.LOT_NUMBER).alias("lot"), F.lit(0).alias("m"), F.lit(1).alias("c")))) \
+        .otherwise(F.array())
+    sides = log.where(F.col(rules.TRACE_ID).isNotNull()).select(
+        rules.TRACE_ID, F.explode(F.concat(missing, carried)).alias("s"))
+    sides = sides.where(F.col("s.lot") != "").select(rules.TRACE_ID, "s.*")
     per_pair = sides.groupBy("lot", rules.TRACE_ID).agg(F.max("m").alias("m"), F.max("c").alias("c"))
     per_lot = per_pair.groupBy("lot").agg(
         F.sum("m").alias("n_m"), F.sum("c").alias("n_c"), F.count(F.lit(1)).alias("n"))
@@ -49,7 +58,10 @@ def lot_links(log: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(node, label) where label is the least node of its component.
 
-    ``edges`` has string columns src, dst.
+    ``edges`` has string columns src, dst.  A node's label never grows, so
+    a round moved something exactly when some new label is below the old
+    one; the old label rides along in the aggregation and the check reads
+    the checkpointed round output without another shuffle.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
@@ -62,17 +74,17 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     for _ in range(max_rounds):
         # Each node takes the least label among itself and its neighbours ...
         spread = both.join(labels, both["src"] == labels["node"]).select(
-            F.col("dst").alias("node"), "label")
-        nxt = spread.unionByName(labels).groupBy("node").agg(F.min("label").alias("label"))
+            F.col("dst").alias("node"), "label", F.lit(None).cast("string").alias("old"))
+        nxt = spread.unionByName(labels.select("node", "label", F.col("label").alias("old"))) \
+            .groupBy("node").agg(F.min("label").alias("label"), F.max("old").alias("old"))
         # ... then jumps to its label's label, halving long chains.
         hop = nxt.alias("a").join(nxt.alias("b"), F.col("a.label") == F.col("b.node"), "left") \
             .select(F.col("a.node").alias("node"),
                     F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label")))
-                    .alias("label"))
+                    .alias("label"), F.col("a.old").alias("old"))
         hop = hop.checkpoint(eager=True)
-        moved = hop.alias("n").join(labels.alias("o"), "node") \
-            .where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        labels = hop
+        moved = hop.where(F.col("label") < F.col("old")).limit(1).count()
+        labels = hop.select("node", "label")
         if moved == 0:
             return labels
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
