@@ -26,12 +26,16 @@ def pack_rows_with_fields(catalog: DataFrame, fields: DataFrame, formats: DataFr
 
 
 def wide_packs(catalog: DataFrame, fields: DataFrame, formats: DataFrame) -> DataFrame:
-    """Pack rows with every mapped template field as a column.
+    """Pack rows with every mapped template field as a column."""
+    return widen_pack_rows(pack_rows_with_fields(catalog, fields, formats), fields)
+
+
+def widen_pack_rows(rows: DataFrame, fields: DataFrame) -> DataFrame:
+    """Mapped template fields of pack rows as columns.
 
     A field the pack's template lacks is null; the template fields per type
     are a few names, joined as a broadcast bounded by the type codes.
     """
-    rows = pack_rows_with_fields(catalog, fields, formats)
     present = fields.where(F.col("product_type").isin(*rules.PACK_TYPE_CODES)) \
         .groupBy("product_type").agg(F.collect_set("field").alias("__fields"))
     joined = rows.join(F.broadcast(present), "product_type", "left")
@@ -43,14 +47,17 @@ def wide_packs(catalog: DataFrame, fields: DataFrame, formats: DataFrame) -> Dat
 def build_supplier_packs(spark: SparkSession, tables_dir: str, check_enums: bool = True) -> DataFrame:
     """Write every supplier pack, partitioned by supplier and type; read them back.
 
-    With ``check_enums`` the enum violations are written beside the packs.
+    The numbered pack rows are computed once and checkpointed to the shared
+    checkpoint folder; the packs and, with ``check_enums``, the enum
+    violations written beside them both read that copy.
     """
     catalog, fields, formats = _inputs(spark, tables_dir)
-    packs = wide_packs(catalog, fields, formats)
+    rows = pack_rows_with_fields(catalog, fields, formats).checkpoint(eager=True)
+    packs = widen_pack_rows(rows, fields)
     out = work_dir(spark, "supplier_packs")
     delimited.write_partitioned_packs(packs, f"{out}/packs")
     if check_enums:
-        cells = ops.map_template_columns(pack_rows_with_fields(catalog, fields, formats), fields)
+        cells = ops.map_template_columns(rows, fields)
         ops.check_enum_domains(cells, formats).write.parquet(f"{out}/enum_violations")
     schema = StructType([StructField(f.name, f.dataType, True) for f in packs.schema.fields])
     return delimited.read_partitioned(spark, f"{out}/packs", schema)
