@@ -4,10 +4,13 @@ Both reports read an error log and return DataFrames per section
 (logical duplicates, perfect duplicates, missing relationships); the
 English one adds the daily KPI and stamps lines as data-quality traces.
 
-Two small metadata queries shape the wide report: which columns are empty
-in every line (they are dropped) and which missing-link edges occur (one
-column each, in first-seen order).  Both return a handful of names, never
-rows.  When an error log holds more distinct edges than
+The distinct, classified lines are written once as a Parquet table in a
+fresh folder under the shared checkpoint area; this cuts the lineage and
+lets every later step read only the columns and the section it needs.
+Two small metadata queries over that table shape the wide report: which
+columns are empty in every line (they are dropped) and which missing-link
+edges occur (one column each, in first-seen order).  Both return a handful
+of names, never rows.  When an error log holds more distinct edges than
 ``max_edge_columns``, the missing section keeps the per-edge cells in one
 map column (``missing_links``) instead of one column per edge, which holds
 the same content for any number of edges.
@@ -23,6 +26,7 @@ from pyspark.sql import functions as F
 from supplylens import rules
 from supplylens.functions import errors as fx
 from supplylens.operators import errors as ops
+from supplylens.session import work_dir
 
 MAX_EDGE_COLUMNS = 500
 EN_RENAMES = {rules.TRACE_TYPE: "ParentType", rules.TRACE_NUMBER: "ParentNumber",
@@ -56,15 +60,15 @@ def empty_columns(lines: DataFrame, candidates: list[str]) -> list[str]:
     return [c for c in candidates if counts[c] == 0]
 
 
-def edge_names(log: DataFrame, limit: int) -> list[str] | None:
+def edge_names(lines: DataFrame, limit: int) -> list[str] | None:
     """Distinct edges in first-seen order, or None when there are more than ``limit``.
 
-    One pass: each edge's first (line, position) by a partially aggregated
-    ``min``, then the first ``limit + 1`` edges by a top-k; copies of a line
-    carry the same entries, so no de-duplication is needed.
+    ``lines`` are report lines (ErrorType, section).  One pass over the
+    missing section: each edge's first (line, position) by a partially
+    aggregated ``min``, then the first ``limit + 1`` edges by a top-k.
     """
-    entries = log.select(*ops.LINE_COLS, F.explode(
-        fx.missing_entries(fx.error_type(rules.ERROR_MESSAGE))).alias("e"))
+    entries = lines.where(F.col("__section") == "missing").select(
+        *ops.LINE_COLS, F.explode(fx.missing_entries(F.col("ErrorType"))).alias("e"))
     firsts = entries.groupBy(F.col("e.edge").alias("edge")).agg(
         F.min(F.struct(*ops.LINE_COLS, F.col("e.pos").alias("pos"))).alias("first"))
     rows = firsts.orderBy("first", "edge").limit(limit + 1).select("edge").collect()
@@ -84,29 +88,32 @@ def _with_edge_cells(section: DataFrame, cells: Column, edges: list[str] | None)
 
 def _prepare(log: DataFrame, renames: dict[str, str]) -> tuple[DataFrame, list[str]]:
     """Distinct, non-empty lines with ErrorType in place of the message and
-    all-null columns removed; returns (lines, dropped columns)."""
-    candidates = [c for c in ops.data_columns(log) if c != rules.ERROR_MESSAGE]
-    dropped = empty_columns(log, candidates)
-    cols = [c for c in log.columns if c != rules.ERROR_MESSAGE and c not in dropped]
+    all-null columns removed; returns (lines, dropped columns).
+
+    ErrorType and the section are computed before the de-duplication, so
+    the message regex runs once per row.  The lines are written to the
+    shared work area and read back, so the three sections, the edge
+    discovery and the first-line lookup share one de-duplication.
+    """
+    spark = log.sparkSession
+    cols = [c for c in log.columns if c != rules.ERROR_MESSAGE]
     err = fx.error_type(rules.ERROR_MESSAGE)
-    # ErrorType and the section are computed before the de-duplication, so
-    # the message regex runs once per row and later filters read columns.
     lines = log.where(ops.has_content(log)).select(
         *[F.col(c).alias(renames.get(c, c)) for c in cols],
         err.alias("ErrorType"), fx.section(err).alias("__section")).distinct()
-    return lines, dropped
+    path = work_dir(spark, "report_lines")
+    lines.write.parquet(path)
+    lines = spark.read.parquet(path)
+    # A line without content is null in every column, so dropping those
+    # lines does not change which columns are empty everywhere.
+    candidates = [renames.get(c, c) for c in ops.data_columns(log) if c != rules.ERROR_MESSAGE]
+    dropped = empty_columns(lines, candidates)
+    return lines.drop(*dropped), dropped
 
 
-def missing_line_keys(log: DataFrame, key: str, alias: str) -> DataFrame:
-    """(key, log_file, line_no) of missing-relationship lines, from three columns.
-
-    The message rewrites never touch its first 20 characters when it starts
-    with the missing-relationship prefix, and never create that prefix, so
-    the raw message's prefix decides the section without the regex.
-    """
-    prefix = dict(rules.SECTION_PREFIXES)["missing"]
-    return log.where(F.col(rules.ERROR_MESSAGE).startswith(prefix)).select(
-        F.col(key).alias(alias), *ops.LINE_COLS)
+def missing_line_keys(lines: DataFrame, key: str) -> DataFrame:
+    """(key, log_file, line_no) of the missing-relationship report lines."""
+    return lines.where(F.col("__section") == "missing").select(key, *ops.LINE_COLS)
 
 
 def quality_report_en(log: DataFrame, max_edge_columns: int = MAX_EDGE_COLUMNS) -> QualityReport:
@@ -130,7 +137,7 @@ def quality_report_en(log: DataFrame, max_edge_columns: int = MAX_EDGE_COLUMNS)
     perfect = stamp(lines.where(F.col("__section") == "perfect"))
     missing = stamp(lines.where(F.col("__section") == "missing"))
 
-    edges = edge_names(log, max_edge_columns)
+    edges = edge_names(lines, max_edge_columns)
     missing = ops.with_entries(missing)
     cells = ops.edge_cells(F.col("__entries"), lambda e: fx.entry_text(e["edge"], e["detail"]))
     explained = F.transform_values(cells, lambda k, v: fx.explain_cell_en(v, k))
@@ -139,7 +146,7 @@ def quality_report_en(log: DataFrame, max_edge_columns: int = MAX_EDGE_COLUMNS)
                                                     "ErrorType", "missing_links"])
     if "ParentId" in missing.columns:
         missing = ops.blank_repeats(missing, "ParentId", protected,
-                                    source=missing_line_keys(log, rules.TRACE_ID, "ParentId"))
+                                    source=missing_line_keys(lines, "ParentId"))
     missing = missing.drop("ErrorType")
     return QualityReport(logical=logical, perfect=perfect, missing=missing, log=log)
 
@@ -160,7 +167,7 @@ def quality_report_fr(log: DataFrame, max_edge_columns: int = MAX_EDGE_COLUMNS)
     perfect = body(lines.where(F.col("__section") == "perfect"))
     missing = body(lines.where(F.col("__section") == "missing"))
 
-    edges = edge_names(log, max_edge_columns)
+    edges = edge_names(lines, max_edge_columns)
     trace_type = F.col(rules.TRACE_TYPE) if rules.TRACE_TYPE in missing.columns \
         else F.lit(None).cast("string")
     missing = ops.with_entries(missing)
@@ -170,7 +177,7 @@ def quality_report_fr(log: DataFrame, max_edge_columns: int = MAX_EDGE_COLUMNS)
                                                     "ErrorType", "missing_links"])
     if rules.TRACE_ID in missing.columns:
         missing = ops.blank_repeats(missing, rules.TRACE_ID, protected,
-                                    source=missing_line_keys(log, rules.TRACE_ID, rules.TRACE_ID))
+                                    source=missing_line_keys(lines, rules.TRACE_ID))
     missing = missing.drop("ErrorType")
     return QualityReport(logical=logical, perfect=perfect, missing=missing)
 
