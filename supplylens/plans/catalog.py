@@ -27,12 +27,25 @@ def write_refresh(outputs: dict[str, DataFrame], out_dir: str,
     return back
 
 
+def write_catalog_refresh(catalog: DataFrame, supplier_lines: DataFrame, product_lines: DataFrame,
+                          out_dir: str, inputs: list[str],
+                          extra: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """Write the rejects and both staging tables, then the catalog merged from
+    the written staging tables, so each feed is aggregated once."""
+    first = {"rejects": cat.feed_rejects({"fournisseur": supplier_lines, "produit": product_lines}),
+             "staging_fournisseur": cat.stage_last_lines(supplier_lines),
+             "staging_produit": cat.stage_last_lines(product_lines),
+             **(extra or {})}
+    written = write_refresh(first, out_dir, inputs)
+    joined = cat.join_supplier_product(written["staging_fournisseur"], written["staging_produit"])
+    written.update(write_refresh({"catalog": cat.merge_keep_existing(catalog, joined)}, out_dir, inputs))
+    return written
+
+
 def refresh_catalog_tables(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, DataFrame]:
-    catalog = read_table(spark, tables_dir, "catalog")
-    supplier_feed = read_table(spark, tables_dir, "supplier_feed")
-    product_feed = read_table(spark, tables_dir, "product_feed")
-    outputs = cat.refresh_catalog(catalog, supplier_feed, product_feed)
-    return write_refresh(outputs, out_dir, [table_path(tables_dir, "catalog")])
+    return write_catalog_refresh(
+        read_table(spark, tables_dir, "catalog"), read_table(spark, tables_dir, "supplier_feed"),
+        read_table(spark, tables_dir, "product_feed"), out_dir, [table_path(tables_dir, "catalog")])
 
 
 def refresh_catalog(spark, tables_dir):
@@ -113,10 +126,10 @@ def refresh_catalog_from_files(spark, tables_dir):
     files = read_table(spark, tables_dir, "landed_files")
     catalog = read_table(spark, tables_dir, "catalog")
     feeds = feeds_from_files(files)
-    outputs = cat.refresh_catalog(catalog, feeds["fournisseur"], feeds["produit"])
-    outputs["file_rejects"] = feeds["file_rejects"]
     out_dir = work_dir(spark, "refresh_catalog_from_files")
-    written = write_refresh(outputs, out_dir, [table_path(tables_dir, "catalog")])
+    written = write_catalog_refresh(catalog, feeds["fournisseur"], feeds["produit"], out_dir,
+                                    [table_path(tables_dir, "catalog")],
+                                    extra={"file_rejects": feeds["file_rejects"]})
     release(feeds)
     return written["catalog"]
 
