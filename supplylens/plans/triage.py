@@ -9,6 +9,7 @@ read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from supplylens import rules
 from supplylens.operators import errors as ops
@@ -79,6 +80,23 @@ def extract_lot(spark, tables_dir):
     return ops.extract_lot(error_log(spark, tables_dir))
 
 
+def blank_repeats(spark, tables_dir):
+    """Missing-relationship lines with the repeats of each trace blanked.
+
+    The first line of a trace_id (in line order; lines without a trace form
+    one group) keeps its values.  Later lines keep the line key, the trace
+    type and number and the lot, and every other column becomes '' - the
+    report layout that lists a failing trace once.
+    """
+    log = error_log(spark, tables_dir)
+    prefix = dict(rules.SECTION_PREFIXES)["missing"]
+    lines = ops.distinct_lines(
+        log.where(F.col(rules.ERROR_MESSAGE).startswith(prefix)), rules.TRACE_ID, rules.TRACE_TYPE,
+        rules.TRACE_NUMBER, rules.MANUFACTURER, rules.CREATED_AT, rules.LOT_NUMBER)
+    protected = [*ops.LINE_COLS, rules.TRACE_TYPE, rules.TRACE_NUMBER, rules.LOT_NUMBER]
+    return ops.blank_repeats(lines, rules.TRACE_ID, protected)
+
+
 def drop_all_duplicates(spark, tables_dir):
     return ops.drop_all_duplicates(error_log(spark, tables_dir))
 
