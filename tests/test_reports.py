@@ -6,7 +6,10 @@ queries that have reference SQL (and so are checked exactly elsewhere).
 * section sizes equal the per-file section counts;
 * repeats of a trace keep only protected columns;
 * written reports and packs read back to exactly what was computed;
-* closed days of the watermarked KPI carry the batch KPI's counts.
+* closed days of the watermarked KPI carry the batch KPI's counts, and a
+  line arriving after its day closed is not counted;
+* the exact KPI stream over two drops with redelivered lines and a restart
+  equals the batch KPI.
 """
 
 from __future__ import annotations
@@ -153,3 +156,56 @@ def test_watermarked_kpi_closes_days_with_batch_counts(spark, tables_medium, scr
     bound = last_day - dt.timedelta(days=4)
     old = Counter({k: v for k, v in want.items() if k[cols.index("Date")] <= bound})
     assert not (old - got)
+
+
+def test_kpi_stream_across_drops_equals_batch(spark, tables_medium, scratch):
+    """Lines in two drops, the second repeating some lines of the first, with a
+    restart between: the streamed KPI equals the batch KPI over the table."""
+    import os
+    import pyarrow.parquet as pq
+    from supplylens.streaming import kpi
+    table = pq.read_table(f"{tables_medium}/error_log.parquet")
+    drop = f"{scratch}/drop"
+    os.makedirs(drop)
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), f"{drop}/log_1.parquet")
+    out = f"{scratch}/kpi"
+    kpi.run_error_kpi_stream(spark, drop, out, file_glob="log_*.parquet")
+    # The second drop redelivers the last thousand lines of the first.
+    pq.write_table(table.slice(max(half - 1000, 0)), f"{drop}/log_2.parquet")
+    streamed = kpi.run_error_kpi_stream(spark, drop, out, file_glob="log_*.parquet")
+    batch = triage.error_kpi_table(spark, tables_medium)
+    assert _rows(streamed, batch.columns) == _rows(batch)
+
+
+def test_watermarked_kpi_drops_lines_after_their_day_closed(spark, scratch):
+    """Made-up lines: a day closes once the watermark passes it; a line for
+    that day arriving in a later drop is not counted."""
+    import os
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    from supplylens.streaming import kpi
+    names = ["log_file", "line_no", "trace_type", "manufacturer", "created_at", "error_message"]
+
+    def drop_file(rows, path):
+        cols = list(zip(*rows))
+        pq.write_table(pa.table({n: pa.array(c, pa.int64() if n == "line_no" else pa.string())
+                                 for n, c in zip(names, cols)}), path)
+
+    drop = f"{scratch}/drop"
+    os.makedirs(drop)
+    drop_file([("a.csv", i, "LOT", "M", f"2024-03-{d:02d}T10:00:00", "Duplicate with 9")
+               for i, d in enumerate([1, 1, 2, 10], start=1)], f"{drop}/log_1.parquet")
+    out = f"{scratch}/wm"
+    kpi.run_error_kpi_watermarked(spark, drop, out, lateness="3 days", file_glob="log_*.parquet")
+    drop_file([("b.csv", 1, "LOT", "M", "2024-03-01T12:00:00", "Duplicate with 9"),
+               ("b.csv", 2, "LOT", "M", "2024-03-20T12:00:00", "Duplicate with 9")],
+              f"{drop}/log_2.parquet")
+    closed = kpi.run_error_kpi_watermarked(spark, drop, out, lateness="3 days",
+                                           file_glob="log_*.parquet")
+    days = {(r.Date.isoformat(), r.Count) for r in closed.collect()}
+    # 2024-03-01 closed after the first drop with two lines; the late third
+    # line for it is dropped.  2024-03-10 closes once the 20th arrives.
+    assert ("2024-03-01", 2) in days and ("2024-03-02", 1) in days
+    assert ("2024-03-10", 1) in days
+    assert all(d != "2024-03-20" for d, _ in days)
