@@ -122,10 +122,22 @@ def stamp_quality_trace(log: DataFrame) -> DataFrame:
 
 # --- missing links -------------------------------------------------------------
 
+def missing_relationship_rows(log: DataFrame) -> DataFrame:
+    """Rows whose raw message opens the missing-relationship section.
+
+    The message rewrites never touch that prefix and never create it, so
+    the raw message decides; filtering first keeps the other sections out
+    of the entry regex and out of the line de-duplication's shuffle.
+    """
+    prefix = dict(rules.SECTION_PREFIXES)["missing"]
+    return log.where(F.col(rules.ERROR_MESSAGE).startswith(prefix))
+
+
 def missing_entry_lines(log: DataFrame, *extra) -> DataFrame:
     """Lines of missing-relationship messages with their entries array."""
     lines = distinct_lines(
-        log, fx.missing_entries(fx.error_type(rules.ERROR_MESSAGE)).alias("entries"), *extra)
+        missing_relationship_rows(log),
+        fx.missing_entries(fx.error_type(rules.ERROR_MESSAGE)).alias("entries"), *extra)
     return lines.where(F.size("entries") > 0)
 
 
