@@ -17,10 +17,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplylens import rules
+from supplylens.operators.ordering import number_rows, number_within_groups
 
 
 def feed_rejects(feeds: dict[str, DataFrame], key: str = rules.REF) -> DataFrame:
@@ -175,25 +176,28 @@ def supplier_assignment_history(feed: DataFrame, key: str = rules.REF,
                                 supplier: str = rules.SUPPLIER) -> DataFrame:
     """Periods of uninterrupted supplier assignment per reference.
 
-    Gaps-and-islands over each reference's lines in file order.  The
-    windows are per reference; lines are first reduced to the three order
-    columns and the supplier.
+    Gaps and islands without a window per reference, so a reference that
+    holds a large share of all lines is still spread over many tasks:
+
+    * lines are numbered in (reference, file order) with the range-sorted
+      numbering of ``ordering`` (``__g``) and again within (reference,
+      supplier) (``__r``); ``__g - __r`` is constant along a run of one
+      supplier and changes whenever another supplier intervenes;
+    * each run's first line and size come from a partial aggregation;
+    * a period ends where the next line of the reference starts: the line
+      numbered one past the run's last, found by an equi-join.
     """
     lines = feed.where(F.col(key).isNotNull()).select(
         key, supplier, *rules.FEED_ORDER).distinct()
-    w = Window.partitionBy(key).orderBy(*rules.FEED_ORDER)
-    prev = F.lag(F.struct(F.col(supplier).alias("s")), 1).over(w)
-    starts = lines.withColumn(
-        "__start", F.when(prev.isNull() | ~prev["s"].eqNullSafe(F.col(supplier)), 1).otherwise(0))
-    periods = starts.withColumn(
-        "__period", F.sum("__start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    grouped = periods.groupBy(key, "__period").agg(
-        F.min(F.struct(*rules.FEED_ORDER, F.col(supplier).alias("__s"))).alias("__first"),
+    numbered = number_rows(lines, [key, *rules.FEED_ORDER], "__g")
+    ranked = number_within_groups(numbered, [key, supplier], list(rules.FEED_ORDER), "__r")
+    runs = ranked.groupBy(key, supplier, (F.col("__g") - F.col("__r")).alias("__island")).agg(
+        F.min(F.struct(*rules.FEED_ORDER)).alias("__first"), F.max("__g").alias("__last"),
         F.count(F.lit(1)).alias("lines"))
-    w2 = Window.partitionBy(key).orderBy("__period")
-    out = grouped.select(
-        key, F.col("__first.file_modified").alias("valid_from"),
-        F.col("__first.__s").alias(supplier),
-        F.lead(F.col("__first.file_modified"), 1).over(w2).alias("valid_to"),
-        "lines")
-    return out.withColumn("current", F.col("valid_to").isNull())
+    following = numbered.select(F.col(key).alias("__next_key"), F.col("__g").alias("__next"),
+                                F.col("file_modified").alias("valid_to"))
+    joined = runs.join(following, (F.col("__last") + 1 == F.col("__next"))
+                       & (F.col(key) == F.col("__next_key")), "left")
+    return joined.select(
+        key, F.col("__first.file_modified").alias("valid_from"), supplier, "valid_to", "lines",
+        F.col("valid_to").isNull().alias("current"))
