@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-
 from supplylens.operators import catalog as cat
 from supplylens.operators.ordering import number_rows, number_within_groups
 
