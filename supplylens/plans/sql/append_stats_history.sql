@@ -1,4 +1,4 @@
--- append_stats_history: reference result in DuckDB SQL over views named as the tables.
+-- append_stats_history: the expected result, in DuckDB SQL over views named as the tables.
 SELECT total_products, total_unique_fournisseurs, total_present, total_absent, pourcentage_prime, pourcentage_absent, nombre_total_sollicite, date_mise_a_jour FROM stats_history
 UNION ALL
 SELECT count(*) AS total_products, count(DISTINCT nom_fournisseur) AS total_unique_fournisseurs,

@@ -1,4 +1,4 @@
--- blank_repeats: reference result in DuckDB SQL over views named as the tables.
+-- blank_repeats: the expected result, in DuckDB SQL over views named as the tables.
 WITH lines AS (SELECT DISTINCT ON (log_file, line_no) * FROM error_log),
 m AS (SELECT log_file, line_no, trace_id, trace_type, trace_number, manufacturer, created_at, c_lot_number,
              row_number() OVER (PARTITION BY trace_id ORDER BY log_file, line_no) AS rn

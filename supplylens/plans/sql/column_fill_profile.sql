@@ -1,4 +1,4 @@
--- column_fill_profile: reference result in DuckDB SQL over views named as the tables.
+-- column_fill_profile: the expected result, in DuckDB SQL over views named as the tables.
 WITH lines AS (SELECT DISTINCT ON (log_file, line_no) * FROM error_log),
 c AS (SELECT 'trace_id' AS column_name, count(trace_id) AS non_null FROM lines
   UNION ALL SELECT 'trace_type' AS column_name, count(trace_type) AS non_null FROM lines

@@ -1,4 +1,4 @@
--- compliance_trend: reference result in DuckDB SQL over views named as the tables.
+-- compliance_trend: the expected result, in DuckDB SQL over views named as the tables.
 WITH d AS (SELECT date_mise_a_jour, count(*) AS runs, max(total_products) AS total_products,
                   max(total_present) AS total_present FROM stats_history GROUP BY date_mise_a_jour)
 SELECT date_mise_a_jour, runs, total_products, total_present,

@@ -1,4 +1,4 @@
--- declared_not_in_catalog: reference result in DuckDB SQL over views named as the tables.
+-- declared_not_in_catalog: the expected result, in DuckDB SQL over views named as the tables.
 WITH pages0 AS (SELECT CASE WHEN json_valid(payload) THEN payload END AS payload FROM declared_pages),
 pages AS (SELECT payload FROM pages0 WHERE json_type(payload) = 'OBJECT'),
 els AS (SELECT unnest(from_json(json_extract(payload, '$.data'), '["JSON"]')) AS el FROM pages

@@ -1,4 +1,4 @@
--- manufacturer_name_variants: reference result in DuckDB SQL over views named as the tables.
+-- manufacturer_name_variants: the expected result, in DuckDB SQL over views named as the tables.
 WITH lines AS (SELECT DISTINCT ON (log_file, line_no) * FROM error_log),
 m AS (SELECT manufacturer, lower(regexp_replace(manufacturer, '^[\s\x0b\x85\p{Z}]+|[\s\x0b\x85\p{Z}]+$', '', 'g')) AS folded FROM lines WHERE manufacturer IS NOT NULL)
 SELECT folded, count(DISTINCT manufacturer) AS variants, count(*) AS lines,

@@ -1,3 +1,3 @@
--- normalize_error_message: reference result in DuckDB SQL over views named as the tables.
+-- normalize_error_message: the expected result, in DuckDB SQL over views named as the tables.
 WITH lines AS (SELECT DISTINCT ON (log_file, line_no) * FROM error_log)
 SELECT log_file, line_no, regexp_replace(replace(error_message, 'Duplicate with', 'Perfect Duplicate with'), 'Duplicate value of field .*?(TR_)', 'Logical Duplicate with \1', 'g') AS ErrorType FROM lines

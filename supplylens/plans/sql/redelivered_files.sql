@@ -1,4 +1,4 @@
--- redelivered_files: reference result in DuckDB SQL over views named as the tables.
+-- redelivered_files: the expected result, in DuckDB SQL over views named as the tables.
 WITH a AS (SELECT 'error_log' AS kind, log_file AS file, line_no FROM error_log
            UNION ALL SELECT 'supplier_feed', source_file, line_no FROM supplier_feed
            UNION ALL SELECT 'product_feed', source_file, line_no FROM product_feed),

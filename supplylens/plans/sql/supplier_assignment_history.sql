@@ -1,4 +1,4 @@
--- supplier_assignment_history: reference result in DuckDB SQL over views named as the tables.
+-- supplier_assignment_history: the expected result, in DuckDB SQL over views named as the tables.
 WITH l AS (SELECT DISTINCT ON (source_file, line_no) ref_produit, nom_fournisseur, file_modified, source_file, line_no
            FROM supplier_feed WHERE ref_produit IS NOT NULL),
 o AS (SELECT *, lag(nom_fournisseur) OVER w AS prev, row_number() OVER w AS rn FROM l

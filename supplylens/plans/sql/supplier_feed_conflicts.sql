@@ -1,4 +1,4 @@
--- supplier_feed_conflicts: reference result in DuckDB SQL over views named as the tables.
+-- supplier_feed_conflicts: the expected result, in DuckDB SQL over views named as the tables.
 WITH l AS (SELECT DISTINCT ON (source_file, line_no) ref_produit, nom_fournisseur, file_modified, source_file, line_no
            FROM supplier_feed WHERE ref_produit IS NOT NULL AND nom_fournisseur IS NOT NULL)
 SELECT ref_produit, count(DISTINCT nom_fournisseur) AS suppliers, count(*) AS lines,
