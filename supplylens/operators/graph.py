@@ -12,7 +12,7 @@ Connected components are found by iterative min-label propagation with
 pointer jumping.  Each round is two joins and a partial aggregation; the
 labels are checkpointed to the shared checkpoint folder between rounds so
 lineage stays short and a lost executor does not restart the loop.  The
-driver only sees one number per round (how many labels moved).
+driver only learns, once per round, whether any label moved.
 """
 
 from __future__ import annotations
