@@ -44,7 +44,9 @@ def read_error_exports(spark: SparkSession, folder: str, schema: StructType | st
 
     A multi-line export is read by one task, in order, so row ids rise by
     one along a file; the record number is the id minus the file's first
-    id, found by a per-file ``min`` (one row per file) and a join.
+    id, found by a per-file ``min`` (one row per file) and a join.  Pass
+    ``schema`` when the folder may hold no export yet: without files there
+    is no header to name the columns.
     """
     reader = spark.read.options(**READ_OPTIONS).option("pathGlobFilter", EXPORT_GLOB)
     if schema is not None:

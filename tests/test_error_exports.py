@@ -31,3 +31,13 @@ def test_exports_are_read_with_file_and_record_number(spark, scratch):
     assert second.Remark == 'say "hi"'
     assert rows[("traceerr_EST_20240101_1.csv", 3)].Remark == "é"
     assert rows[("traceerr_OUEST_20240102_2.CSV", 1)].traceId == "U1"
+
+
+def test_empty_export_folder_with_schema_gives_no_lines(spark, scratch):
+    folder = os.path.join(scratch, "none")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "notes.txt"), "w", encoding="utf-8") as f:
+        f.write("not an export\n")
+    df = read_error_exports(spark, folder, "traceId string, ErrorMessage string")
+    assert df.columns == ["log_file", "line_no", "traceId", "ErrorMessage"]
+    assert df.count() == 0
