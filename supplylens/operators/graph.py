@@ -8,11 +8,10 @@ missing-side traces M and carrier traces C links all of M ∪ C together as
 soon as M and C are non-empty and M ∪ C holds two traces, so its node can
 stand for all those pairs.
 
-Connected components are found by iterative min-label propagation with
-pointer jumping.  Each round is two joins and a partial aggregation; the
-labels are checkpointed to the shared checkpoint folder between rounds so
-lineage stays short and a lost executor does not restart the loop.  The
-driver only learns, once per round, whether any label moved.
+Connected components are found by alternating star contractions on bigint
+nodes.  The edges are written to the shared checkpoint folder after each
+round, so lineage stays short and a lost executor does not restart the
+loop.  The driver only learns, once per round, whether any edge changed.
 """
 
 from __future__ import annotations
@@ -22,7 +21,8 @@ from pyspark.sql import functions as F
 
 from supplylens import rules
 from supplylens.functions import errors as fx
-from supplylens.session import checkpoint_root
+from supplylens.operators.ordering import number_rows
+from supplylens.session import saved
 
 
 def lot_links(log: DataFrame) -> DataFrame:
@@ -55,51 +55,49 @@ def lot_links(log: DataFrame) -> DataFrame:
     return per_pair.join(active, "lot", "left_semi").select(rules.TRACE_ID, "lot")
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, label) where label is the least node of its component.
 
-    ``edges`` has string columns src, dst.  A node's label never grows, so
-    a round moved something exactly when some new label is below the old
-    one; the old label rides along in the aggregation and the check reads
-    the checkpointed round output without another shuffle.
+    ``edges`` has bigint columns src, dst.  Each round hangs the greater
+    neighbours of every node on its least neighbour (large star), then all
+    smaller neighbours on the least one (small star), which shortens chains
+    about exponentially.  It ends when a round changes no edge: every node
+    then points at its component's least node.  Least neighbours come from
+    partially aggregated minima and return to the edges by a join, so a node
+    with most of the edges is never gathered in one task.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both = both.checkpoint(eager=True)
-    labels = both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("label")) \
-        .select(F.col("src").alias("node"), "label")
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        # Each node takes the least label among itself and its neighbours ...
-        spread = both.join(labels, both["src"] == labels["node"]).select(
-            F.col("dst").alias("node"), "label", F.lit(None).cast("string").alias("old"))
-        nxt = spread.unionByName(labels.select("node", "label", F.col("label").alias("old"))) \
-            .groupBy("node").agg(F.min("label").alias("label"), F.max("old").alias("old"))
-        # ... then jumps to its label's label, halving long chains.
-        hop = nxt.alias("a").join(nxt.alias("b"), F.col("a.label") == F.col("b.node"), "left") \
-            .select(F.col("a.node").alias("node"),
-                    F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label")))
-                    .alias("label"), F.col("a.old").alias("old"))
-        hop = hop.checkpoint(eager=True)
-        moved = hop.where(F.col("label") < F.col("old")).limit(1).count()
-        labels = hop.select("node", "label")
-        if moved == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    edges = edges.where(F.col("src") != F.col("dst")).select("src", "dst")
+    state = None
+    while True:
+        both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        least = both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("least"))
+        large = both.where(F.col("dst") > F.col("src")).join(least, "src") \
+            .select(F.col("dst").alias("src"), F.col("least").alias("dst")).distinct()
+        least = large.groupBy("src").agg(F.min("dst").alias("least"))
+        small = large.join(least, "src").select(
+            F.explode(F.array(F.struct("src", F.col("least").alias("dst")),
+                              F.struct(F.col("dst").alias("src"), F.col("least").alias("dst")))).alias("e")) \
+            .select("e.*").where(F.col("src") != F.col("dst")).distinct()
+        edges = saved(small, "components")
+        now = edges.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(src, dst))"),
+                        F.expr("sum(cast(xxhash64(dst, src) as decimal(38, 0)))")).first()
+        if now == state:
+            break
+        state = now
+    roots = edges.select(F.col("dst").alias("node")).distinct().withColumn("label", F.col("node"))
+    return edges.select(F.col("src").alias("node"), F.col("dst").alias("label")).unionByName(roots)
 
 
 def trace_lot_components(log: DataFrame) -> DataFrame:
     """(trace_id, component, size): traces linked through lots, transitively."""
-    links = lot_links(log)
-    # Trace nodes sort before lot nodes ("\x00" < "\x01"), so a component's
-    # least label is a trace whenever it holds one.
-    edges = links.select(F.concat(F.lit("\x00"), rules.TRACE_ID).alias("src"),
-                         F.concat(F.lit("\x01"), F.col("lot")).alias("dst"))
+    links = saved(lot_links(log), "lot-links")
+    names = number_rows(links.select(rules.TRACE_ID).distinct(), [rules.TRACE_ID], "trace_node")
+    # A lot is stood for by its least trace, so the graph holds traces only.
+    links = links.join(names, rules.TRACE_ID)
+    least = links.groupBy("lot").agg(F.min("trace_node").alias("dst"))
+    edges = links.join(least, "lot").select(F.col("trace_node").alias("src"), "dst").distinct()
     labels = connected_components(edges)
-    traces = labels.where(F.col("node").startswith("\x00")).select(
-        F.substring("node", 2, 1 << 30).alias(rules.TRACE_ID),
-        F.substring("label", 2, 1 << 30).alias("component"))
-    sizes = traces.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return traces.join(sizes, "component").select(rules.TRACE_ID, "component", "size")
+    traces = names.join(labels, names["trace_node"] == labels["node"])
+    sizes = traces.groupBy("label").agg(F.count(F.lit(1)).alias("size"),
+                                        F.min(rules.TRACE_ID).alias("component"))
+    return traces.join(sizes, "label").select(rules.TRACE_ID, "component", "size")

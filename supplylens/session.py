@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Session settings the jobs are tuned for.  AQE coalesces small shuffle
 # partitions, splits skewed join partitions and turns joins against small
@@ -28,6 +28,9 @@ RECOMMENDED_CONF = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Work folders handed out in this process, for clear_work.
+_made: list[str] = []
+
 
 def build_session(master: str = "local[*]", app_name: str = "supplylens",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
@@ -70,9 +73,31 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared checkpoint area for one job run."""
     root = checkpoint_root(spark)
-    return f"{root.rstrip('/')}/supplylens/{name}/{uuid.uuid4().hex}"
+    path = f"{root.rstrip('/')}/supplylens/{name}/{uuid.uuid4().hex}"
+    _made.append(path)
+    return path
+
 
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` under the shared checkpoint area and read it back.
+
+    Cuts the lineage: what follows reads the written columns it needs, and a
+    lost executor costs the rows it was working on, not the steps before.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
-def table_path(base_dir: str, table: str) -> str:
-    """Location of a stored table inside a folder of Parquet tables."""
-    return os.path.join(base_dir, f"{table}.parquet")
+
+def clear_work(spark: SparkSession) -> int:
+    """Remove the work folders that this process made, once their results are read.
+
+    Returns how many it removed.  Folders of other runs stay.
+    """
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    removed = 0
+    while _made:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_made.pop())
+        removed += bool(path.getFileSystem(hadoop).delete(path, True))
+    return removed
