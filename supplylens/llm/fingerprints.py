@@ -61,20 +61,25 @@ def fingerprints(texts: DataFrame, keys: Sequence[str], text: str = "text") -> D
     each text's distinct words.  Equal texts have equal fingerprints.
     """
     gammas = _gamma_levels()
+
+    def table(values: list[float]) -> Column:
+        # The condition always holds; it keeps the optimizer from copying the table into every sample.
+        return F.when(F.col("weight") > 0, F.array(*map(F.lit, values)))
+
     bag = weighted_words(texts, keys, text).select(
-        *keys, "word", F.log("weight").alias("size"), F.array(*map(F.lit, gammas)).alias("gamma"),
-        F.array(*[F.lit(log(g)) for g in gammas]).alias("log_gamma"))
+        *keys, "word", F.log("weight").alias("size"), table(gammas).alias("gamma"),
+        table([log(g) for g in gammas]).alias("log_gamma"))
     bag = bag.select("*", *[F.xxhash64("word", F.lit(k)).alias(f"h{k}") for k in range(SAMPLES)])
 
     def sample(k: int) -> Column:
         h = F.col(f"h{k}")
         step = F.get("gamma", h.bitwiseAND(_LEVELS - 1).cast("int"))
         log_c = F.get("log_gamma", F.shiftright(h, 10).bitwiseAND(_LEVELS - 1).cast("int"))
-        shift = F.shiftright(h, 20).bitwiseAND((1 << 20) - 1) / float(1 << 20)
+        shift = F.shiftright(h, 20).bitwiseAND((1 << 20) - 1) * 2.0 ** -20
         level = F.floor(F.col("size") / step + shift)
         rank = log_c - step * (level - shift + 1)
-        # Ranks lie between -128 and 128; 23 bits follow the point, then come 32 bits of the choice.
-        upper = F.shiftleft(((F.least(F.greatest(rank, F.lit(-127.0)), F.lit(127.0)) + 128) * (1 << 23)).cast("bigint"), 32)
+        # Ranks lie between -64 and 64; 24 bits follow the point, then come 32 bits of the choice.
+        upper = F.shiftleft(((rank + 64) * (1 << 24)).cast("bigint"), 32)
         choice = F.shiftrightunsigned(h, 32).bitwiseXOR(level.bitwiseAND((1 << 32) - 1))
         return F.min(upper.bitwiseOR(choice)).alias(f"s{k}")
 
