@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 _CODES = np.arange(256)
 _UPPER = (_CODES >= ord("A")) & (_CODES <= ord("Z"))
