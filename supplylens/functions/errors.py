@@ -52,17 +52,15 @@ def section(err_type, prefixes=rules.SECTION_PREFIXES) -> Column:
 
 # ISO date-time as written: date, optional time after 'T' or a space,
 # optional fraction, optional offset.  The offset is dropped, never applied.
-_ISO_DATETIME = (r"^\d{4}-\d{2}-\d{2}"
-                 r"(?:[T ]\d{2}:\d{2}(?::\d{2}(?:[.,]\d+)?)?)?"
+_ISO_DATETIME = (r"^(\d{4}-\d{2}-\d{2}"
+                 r"(?:[T ]\d{2}:\d{2}(?::\d{2}(?:[.,]\d+)?)?)?)"
                  r"(?:Z|[+-]\d{2}(?::?\d{2})?)?$")
-_OFFSET = r"(?:Z|[+-]\d{2}(?::?\d{2})?)$"
 
 
 def created_timestamp(created_at) -> Column:
     """Wall-clock creation time, or null when the text is not an ISO date-time."""
-    c = _col(created_at)
-    local = F.regexp_replace(F.regexp_replace(c, _OFFSET, ""), ",", ".")
-    return F.when(c.rlike(_ISO_DATETIME), local.try_cast("timestamp_ntz"))
+    local = F.replace(F.regexp_extract(_col(created_at), _ISO_DATETIME, 1), F.lit(","), F.lit("."))
+    return local.try_cast("timestamp_ntz")
 
 
 def error_date(created_at) -> Column:

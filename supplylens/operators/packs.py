@@ -92,7 +92,7 @@ def pack_rows(catalog: DataFrame, fields: DataFrame, formats: DataFrame,
     fanned = fan_out_product_types(products, fields, formats)
     keep = [rules.CATALOG_KEY, *[c for c in carry if c != rules.CATALOG_KEY]]
     base = fanned.select(*PACK_KEYS, *keep,
-                         F.xxhash64(*[F.col(c) for c in catalog.columns]).alias("__tie"))
+                         F.xxhash64(*keep).alias("__tie"))
     numbered = number_within_groups(base, PACK_KEYS, [rules.CATALOG_KEY, "__tie"], "__n")
     first = numbered.groupBy(*PACK_KEYS, rules.CATALOG_KEY).agg(
         F.min(F.struct("__n", *[c for c in keep if c != rules.CATALOG_KEY])).alias("__f"))
