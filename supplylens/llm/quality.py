@@ -75,7 +75,7 @@ def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def fit(buckets: np.ndarray, bounds: np.ndarray, grades: np.ndarray, epochs: int = 30,
-        batch: int = 256, rate: float = 0.2, decay: float = 3e-4) -> OrdinalModel:
+        batch: int = 256, rate: float = 0.2, decay: float = 3e-3) -> OrdinalModel:
     """Maximum likelihood by AdaGrad steps over shuffled batches.
 
     Without labelled texts every weight is 0 and each text reaches the top grade.
