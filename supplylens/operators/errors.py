@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from supplylens import rules
 from supplylens.functions import errors as fx
-from supplylens.operators.ordering import number_rows
+from supplylens.operators.ordering import number_rows, number_within_groups
 
 LINE_COLS = list(rules.LINE_KEY)
 ENTRY_TYPE = "array<struct<pos:int,edge:string,detail:string,entity:string>>"
@@ -320,6 +320,14 @@ def kpi_counts(lines: DataFrame) -> DataFrame:
     return lines.groupBy(*KPI_KEYS).agg(F.count(F.lit(1)).alias("Count"))
 
 
+def number_kpi_rows(log: DataFrame) -> DataFrame:
+    """Every countable line with the number of its KPI row and its position among that row's lines."""
+    placed = number_within_groups(kpi_lines(log), KPI_KEYS, LINE_COLS, "position")
+    rows = number_rows(placed.groupBy(*KPI_KEYS).agg(F.count(F.lit(1)).alias("Count")), KPI_KEYS, "TraceNumber")
+    return placed.join(rows.drop("Count"), KPI_KEYS).select(
+        *LINE_COLS, "TraceNumber", "position", *KPI_KEYS)
+
+
 def number_kpi(counts: DataFrame) -> DataFrame:
     """Stamp and number KPI rows in ascending key order."""
     numbered = number_rows(counts, KPI_KEYS, "TraceNumber")

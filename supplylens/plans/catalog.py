@@ -69,6 +69,12 @@ def join_supplier_product(spark, tables_dir):
         "nom_du_produit", "type_de_produit", "source_file")
 
 
+def merge_keep_existing(spark, tables_dir):
+    """The catalog after merging the staging rows that wait for it."""
+    return cat.merge_keep_existing(read_table(spark, tables_dir, "catalog"),
+                                   read_table(spark, tables_dir, "staged_products"))
+
+
 def feed_rejects(spark, tables_dir):
     return cat.feed_rejects({"fournisseur": read_table(spark, tables_dir, "supplier_feed"),
                              "produit": read_table(spark, tables_dir, "product_feed")})

@@ -40,6 +40,11 @@ def error_kpi_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.error_kpi(error_log(spark, tables_dir))
 
 
+def number_kpi_rows(spark, tables_dir):
+    """Every line that the daily KPI counts, with the KPI row that counts it."""
+    return ops.number_kpi_rows(read_table(spark, tables_dir, "error_log"))
+
+
 def error_kpi_totals(spark, tables_dir):
     return ops.error_kpi_totals(error_log(spark, tables_dir))
 

@@ -108,8 +108,13 @@ def write_partitioned_packs(rows: DataFrame, path: str, partition_cols=("nom_fou
 
 def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a partitioned dataset with an explicit schema, so partition
-    values stay text (a supplier called ``007`` is not turned into 7)."""
-    return spark.read.schema(schema).parquet(path)
+    values stay text (a supplier called ``007`` is not turned into 7).
+
+    Partition folders cannot tell ``''`` from null; packs always have a supplier,
+    so one that reads as null was ``''``.
+    """
+    return spark.read.schema(schema).parquet(path).withColumn(
+        "nom_fournisseur", F.coalesce("nom_fournisseur", F.lit("")))
 
 
 def with_supplier_label(df: DataFrame, supplier: str = "nom_fournisseur") -> DataFrame:

@@ -23,6 +23,7 @@ one uninterrupted run.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,11 +41,14 @@ def _write_batch(df: DataFrame, batch_id: int, path: str) -> None:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written at ``path``; any other failure to read it is an error."""
     try:
         spark.read.parquet(path).schema
         return True
-    except Exception:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
 
 
 def base_table(spark: SparkSession, out_dir: str, kind: str, since_batch: int | None = None) -> DataFrame | None:
@@ -53,7 +57,8 @@ def base_table(spark: SparkSession, out_dir: str, kind: str, since_batch: int |
         else f"{out_dir.rstrip('/')}/staging_{kind}"
     if not _exists(spark, path):
         return None
-    log = spark.read.parquet(path)
+    # Files of a later batch may have columns that earlier ones lack.
+    log = spark.read.option("mergeSchema", "true").parquet(path)
     if since_batch is not None:
         log = log.where(F.col("batch_id") > since_batch)
     return cat.stage_last_lines(log.drop("batch_id"))
@@ -138,19 +143,17 @@ def run_ingest(spark: SparkSession, source_dir: str, out_dir: str, file_glob: st
 
 
 def ingested_lines(spark: SparkSession, out_dir: str) -> DataFrame:
-    """One row per (kind, reference): the last line of that kind's files."""
-    parts = []
+    """One row per (kind, reference): the last line of that kind's files; none without usable files."""
+    out = spark.createDataFrame([], ", ".join(f"{c} string" for c in (
+        "kind", rules.REF, "source_file", rules.SUPPLIER, "nom_du_produit", "Type_de_produit")))
     for kind in KINDS:
         base = base_table(spark, out_dir, kind)
         if base is None:
             continue
         cols = {c: F.col(c) for c in base.columns}
-        parts.append(base.select(
+        out = out.unionByName(base.select(
             F.lit(kind).alias("kind"), rules.REF, "source_file",
             cols.get(rules.SUPPLIER, F.lit(None).cast("string")).alias(rules.SUPPLIER),
             cols.get("nom_du_produit", F.lit(None).cast("string")).alias("nom_du_produit"),
             cols.get("type_de_produit", F.lit(None).cast("string")).alias("Type_de_produit")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
     return out

@@ -23,6 +23,10 @@ from supplylens import rules
 from supplylens.functions import errors as fx
 from supplylens.operators import errors as ops
 
+# The update log of run_error_kpi_stream.  Reading with a schema gives no rows
+# where no line was countable yet.
+UPDATES = "ParentType string, Manufacturer string, Date date, KPIType string, Count bigint, batch_id bigint"
+
 
 def file_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
@@ -42,7 +46,7 @@ def _append_batch(df: DataFrame, batch_id: int, path: str) -> None:
 
 def current_kpi(spark: SparkSession, updates_path: str) -> DataFrame:
     """The KPI as of the last committed batch: latest count per key, numbered."""
-    log = spark.read.parquet(updates_path)
+    log = spark.read.schema(UPDATES).parquet(updates_path)
     latest = log.groupBy(*ops.KPI_KEYS).agg(F.max_by("Count", "batch_id").alias("Count"))
     return ops.number_kpi(latest)
 
@@ -78,7 +82,9 @@ def run_error_kpi_watermarked(spark: SparkSession, source_dir: str, out_dir: str
     lines = src.select(
         *ops.LINE_COLS, F.col(rules.TRACE_TYPE).alias("ParentType"),
         F.col(rules.MANUFACTURER).alias("Manufacturer"),
-        fx.created_timestamp(rules.CREATED_AT).cast("timestamp").alias("event_time"),
+        # Days are those of the written wall-clock time, whatever the session's time zone.
+        F.concat(fx.created_timestamp(rules.CREATED_AT).cast("string"), F.lit("Z"))
+        .cast("timestamp").alias("event_time"),
         et.alias("__et"))
     lines = lines.where(F.col("__et").isNotNull() & F.col("ParentType").isNotNull()
                         & F.col("Manufacturer").isNotNull() & F.col("event_time").isNotNull())
@@ -88,7 +94,7 @@ def run_error_kpi_watermarked(spark: SparkSession, source_dir: str, out_dir: str
                             "Manufacturer", fx.kpi_type("__et").alias("KPIType")).count()
     out = daily.select(
         F.lit(rules.KPI_TRACE_TYPE).alias("TraceType"), "ParentType", "Manufacturer",
-        F.to_date(F.col("day.start")).alias("Date"), "KPIType",
+        F.date_from_unix_date((F.unix_seconds("day.start") / 86400).cast("int")).alias("Date"), "KPIType",
         F.col("count").alias("Count"), F.lit(rules.KPI_DEACTIVATED).alias("Deactivated"))
     path = f"{out_dir.rstrip('/')}/closed_days"
     query = (out.writeStream.outputMode("append").format("parquet")
