@@ -69,10 +69,9 @@ def fingerprints(texts: DataFrame, keys: Sequence[str], text: str = "text") -> D
     bag = weighted_words(texts, keys, text).select(
         *keys, "word", F.log("weight").alias("size"), table(gammas).alias("gamma"),
         table([log(g) for g in gammas]).alias("log_gamma"))
-    bag = bag.select("*", *[F.xxhash64("word", F.lit(k)).alias(f"h{k}") for k in range(SAMPLES)])
 
     def sample(k: int) -> Column:
-        h = F.col(f"h{k}")
+        h = F.xxhash64("word", F.lit(k))
         step = F.get("gamma", h.bitwiseAND(_LEVELS - 1).cast("int"))
         log_c = F.get("log_gamma", F.shiftright(h, 10).bitwiseAND(_LEVELS - 1).cast("int"))
         shift = F.shiftright(h, 20).bitwiseAND((1 << 20) - 1) * 2.0 ** -20
