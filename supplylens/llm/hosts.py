@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from supplylens.session import saved
+
 # Registries that sell names below a second-level suffix.
 TWO_PART_SUFFIXES = ("ac.uk", "co.uk", "gov.uk", "org.uk", "com.au", "net.au", "org.au", "co.nz", "co.jp",
                      "co.kr", "co.in", "co.za", "com.br", "com.cn", "com.mx", "com.tr", "com.tw")
@@ -84,6 +86,7 @@ def reputations(pages: DataFrame, deviations: float = 1.645) -> DataFrame:
     hosts = pages.groupBy("host").agg(F.count("good").alias("pages"),
                                       F.coalesce(F.sum("good"), F.lit(0.0)).alias("good_pages")) \
         .withColumns({"suffix": suffix_of(F.col("host")), "domain": domain_of(F.col("host"))})
+    hosts = saved(hosts, "host_counts")
     whole = hosts.agg(F.sum("pages").alias("n"), F.sum("good_pages").alias("good")).first()
     prior = F.lit((whole["good"] + 1) / (whole["n"] + 2) if whole["n"] else 1.0)
     for level in LEVELS:
@@ -114,7 +117,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], least_good: float = 0.5)
     for rule in sorted(rules, key=lambda r: len(r.place)):
         fits = rule.fits(F.col("host"), F.col("path"))
         place, verdict = F.when(fits, rule.place).otherwise(place), F.when(fits, rule.verdict).otherwise(verdict)
-    known = reputations(placed)
+    # Read from a table, hosts meet pages in a join of their own, which Spark splits for a host with many pages.
+    known = saved(reputations(placed), "host_reputations")
     by_host = F.when(F.col("good_at_most") < least_good, "block").otherwise("allow")
     return placed.join(known, "host").select(
         "page_id", "host", "path", place.alias("rule"), F.coalesce(verdict, by_host).alias("verdict"),
