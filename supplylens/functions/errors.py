@@ -195,11 +195,6 @@ def report_stem(file_name) -> Column:
     return F.when(n_sep >= 3, F.substring_index(f, "_", 3)).otherwise(f)
 
 
-def path_safe_label(name) -> Column:
-    """A supplier name with ``/`` and ``\\`` turned into ``-``."""
-    return F.translate(_col(name), "/\\", "--")
-
-
 def integer_text(text) -> Column:
     """Integer written as text (surrounding spaces ignored), else null."""
     t = F.trim(_col(text))

@@ -52,15 +52,6 @@ def stage_last_lines(feed: DataFrame, key: str = rules.REF,
                                 for c in feed.columns if c != key])
 
 
-def upsert_last_wins(target: DataFrame | None, updates: DataFrame, key: str = rules.REF,
-                     order: Sequence[str] = rules.FEED_ORDER) -> DataFrame:
-    """Upsert new feed lines into a staged table; the latest line per key wins."""
-    if target is None:
-        return stage_last_lines(updates, key, order)
-    combined = target.unionByName(updates, allowMissingColumns=True)
-    return stage_last_lines(combined, key, order)
-
-
 def join_supplier_product(suppliers: DataFrame, products: DataFrame,
                           key: str = rules.REF) -> DataFrame:
     """Full outer join of staged sides; unmatched rows of both sides are kept.
@@ -121,6 +112,65 @@ def merge_keep_existing(catalog: DataFrame, joined: DataFrame,
     return merged.select(*out)
 
 
+def merge_days(feeds: dict[str, DataFrame], key: str = rules.REF) -> list[tuple]:
+    """(day, merge day) for every calendar day whose lines reach the catalog.
+
+    Lines wait in staging until, at the end of a day, both feeds have some; that day
+    merges and empties the staging.  Only the distinct days of each feed are collected.
+    """
+    days: dict = {}
+    for kind, feed in feeds.items():
+        found = feed.where(F.col(key).isNotNull()).select(F.to_date("file_modified").alias("day")).distinct()
+        for row in found.collect():
+            days.setdefault(row["day"], set()).add(kind)
+    merged, waiting, staged = [], [], set()
+    for day in sorted(days):
+        waiting.append(day)
+        staged |= days[day]
+        if len(staged) == len(feeds):
+            merged += [(d, day) for d in waiting]
+            waiting, staged = [], set()
+    return merged
+
+
+def backfill_catalog(catalog: DataFrame, feeds: dict[str, DataFrame]) -> DataFrame:
+    """Replay the daily refresh over the whole history of both feeds, in one pass.
+
+    All merges are folded at once: a column's value is the last one that is not null
+    over the product's merges, else the catalog's.  Insert-only columns of a product
+    new to the catalog come from its first merge.  ``merged_on`` is the day of the
+    last merge that held a row for the product.
+    """
+    spark = catalog.sparkSession
+    merges = F.broadcast(spark.createDataFrame(merge_days(feeds), "__day date, merged_on date"))
+    sources = {"fournisseur": "source_file_fournisseur", "produit": "source_file"}
+    columns = [c for c in rules.CATALOG_COLUMNS if c != rules.CATALOG_KEY]
+    staged = None
+    for kind in ("produit", "fournisseur"):
+        lines = feeds[kind].join(merges, F.to_date("file_modified") == F.col("__day")).drop("__day")
+        lines = lines.withColumn("__merge_key", F.struct("merged_on", rules.REF))
+        last = stage_last_lines(lines.where(F.col(rules.REF).isNotNull()), "__merge_key")
+        have = {c: F.col(c) for c in rules.FEED_ATTRIBUTES[kind] if c in last.columns}
+        have[sources[kind]] = F.col("source_file")
+        if kind == "produit":
+            have[rules.REF] = F.col(rules.REF)
+        side = last.select(F.col(rules.REF).alias(rules.CATALOG_KEY), "merged_on",
+                           F.lit(kind == "fournisseur").alias("__second"),
+                           *[have.get(c, F.lit(None).cast("string")).alias(c) for c in columns])
+        staged = side if staged is None else staged.unionByName(side)
+
+    def folded(c: str):
+        # In a product's first merge the product line, if any, comes before the supplier line.
+        if c in rules.CATALOG_INSERT_ONLY:
+            return F.min(F.struct("merged_on", "__second", c))[c].alias(c)
+        return F.max(F.when(F.col(c).isNotNull(), F.struct("merged_on", c)))[c].alias(c)
+
+    news = staged.groupBy(rules.CATALOG_KEY).agg(
+        F.max("merged_on").alias("merged_on"), *[folded(c) for c in columns])
+    return merge_keep_existing(catalog.withColumn("merged_on", F.lit(None).cast("date")), news,
+                               columns=[*rules.CATALOG_COLUMNS, "merged_on"])
+
+
 def refresh_catalog(catalog: DataFrame, supplier_feed: DataFrame,
                     product_feed: DataFrame) -> dict[str, DataFrame]:
     """The whole fold: rejects, both staging tables and the new catalog."""

@@ -24,7 +24,6 @@ from supplylens.functions import errors as fx
 from supplylens.operators.ordering import number_rows, number_within_groups
 
 LINE_COLS = list(rules.LINE_KEY)
-ENTRY_TYPE = "array<struct<pos:int,edge:string,detail:string,entity:string>>"
 
 
 # --- lines -------------------------------------------------------------------
@@ -83,11 +82,12 @@ def split_by_error_class(log: DataFrame) -> DataFrame:
 def column_fill_profile(log: DataFrame) -> DataFrame:
     """Per content column: non-null line count and whether reports drop it.
 
-    One aggregation pass computes every column's count at once.
+    Lines are reduced to one flag per column before copies are dropped, and one
+    aggregation pass computes every column's count at once.
     """
     cols = data_columns(log)
-    lines = log.distinct()
-    counts = lines.agg(*[F.count(F.col(c)).alias(c) for c in cols])
+    lines = distinct_lines(log, *[F.col(c).isNotNull().alias(c) for c in cols])
+    counts = lines.agg(*[F.count_if(F.col(c)).alias(c) for c in cols])
     stacked = counts.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).alias("non_null")) for c in cols
     ])).alias("s")).select("s.*")
@@ -196,6 +196,11 @@ def explain_missing_en(log: DataFrame) -> DataFrame:
                         fx.explain_cell_en("cell", "edge").alias("explanation"))
 
 
+def english_cells(entries: Column) -> Column:
+    """Map edge -> English explanation of that edge's entries."""
+    return F.transform_values(edge_cells(entries, _entry_as_text), lambda edge, cell: fx.explain_cell_en(cell, edge))
+
+
 def translate_lot_fields(log: DataFrame) -> DataFrame:
     """Detail of every missing link with field names translated by trace type."""
     lines = missing_entry_lines(log, F.col(rules.TRACE_TYPE))
@@ -260,40 +265,21 @@ def drop_all_duplicates(log: DataFrame,
                          for c in log.columns])
 
 
-def first_line_flag(df: DataFrame, key: str, order: Sequence[str] = rules.LINE_KEY,
-                    name: str = "__is_first", source: DataFrame | None = None) -> DataFrame:
-    """Flag the first line (in ``order``) of every key value; null keys form one group.
-
-    The first position per key comes from a partially aggregated ``min`` and
-    is joined back; with AQE the join is skew-split or broadcast at runtime.
-    ``source`` (columns key and order) may supply the same lines from a
-    cheaper plan; by default they come from ``df``.
-    """
-    src = df if source is None else source
-    firsts = src.groupBy(F.col(key).alias("__first_key")).agg(
-        F.min(F.struct(*order)).alias("__first_pos"))
-    joined = df.join(firsts, df[key].eqNullSafe(firsts["__first_key"]), "left")
-    return joined.select(
-        *[df[c] for c in df.columns],
-        (F.struct(*[df[c] for c in order]) == F.col("__first_pos")).alias(name))
-
-
-def blank_repeats(df: DataFrame, key: str, protected: Sequence[str],
+def blank_repeats(df: DataFrame, keys: Sequence[str], protected: Sequence[str],
                   source: DataFrame | None = None) -> DataFrame:
     """Keep the first line per key whole; blank unprotected cells of later lines.
 
-    Later lines are kept, with every unprotected column (the key included)
-    set to ''.  ``source`` is passed to ``first_line_flag``.
+    Later lines are kept, with every unprotected column (the keys included)
+    set to ''; null keys form one group.  The first line of each key comes from a
+    partially aggregated ``min`` over narrow rows (``source``, by default ``df``) and
+    is joined back by line, so a key with very many lines is no hot join key.
     """
-    flagged = first_line_flag(df, key, source=source)
-    out = []
-    for c in df.columns:
-        if c in protected:
-            out.append(F.col(c))
-        else:
-            out.append(F.when(F.col("__is_first"), F.col(c).cast("string"))
-                       .otherwise(F.lit("")).alias(c))
-    return flagged.select(*out)
+    firsts = (df if source is None else source).groupBy(*keys).agg(F.min(F.struct(*LINE_COLS)).alias("__first"))
+    flags = firsts.select(*[F.col(f"__first.{c}").alias(c) for c in LINE_COLS], F.lit(True).alias("__is_first"))
+    return df.join(flags, LINE_COLS, "left").select(*[
+        F.col(c) if c in protected else
+        F.when(F.col("__is_first"), F.col(c).cast("string")).otherwise(F.lit("")).alias(c)
+        for c in df.columns])
 
 
 # --- KPI -------------------------------------------------------------------------
@@ -328,14 +314,18 @@ def number_kpi_rows(log: DataFrame) -> DataFrame:
         *LINE_COLS, "TraceNumber", "position", *KPI_KEYS)
 
 
-def number_kpi(counts: DataFrame) -> DataFrame:
-    """Stamp and number KPI rows in ascending key order."""
-    numbered = number_rows(counts, KPI_KEYS, "TraceNumber")
+def stamp_kpi(numbered: DataFrame, *carried: str) -> DataFrame:
+    """Numbered KPI counts as monitoring records, after the ``carried`` columns."""
     return numbered.select(
-        F.lit(rules.KPI_TRACE_TYPE).alias("TraceType"), "TraceNumber", *KPI_KEYS,
+        *carried, F.lit(rules.KPI_TRACE_TYPE).alias("TraceType"), "TraceNumber", *KPI_KEYS,
         "Count", F.lit(rules.KPI_DEACTIVATED).alias("Deactivated"))
 
 
+def number_kpi(counts: DataFrame) -> DataFrame:
+    """Stamp and number KPI rows in ascending key order."""
+    return stamp_kpi(number_rows(counts, KPI_KEYS, "TraceNumber"))
+
+
 def error_kpi(log: DataFrame) -> DataFrame:
     """Daily duplicate / missing-link error counts per record type and manufacturer."""
     return number_kpi(kpi_counts(kpi_lines(log)))

@@ -158,3 +158,20 @@ def pack_summary(rows: DataFrame) -> DataFrame:
         .groupBy(rules.SUPPLIER).agg(F.count(F.lit(1)).alias("products"))
     return per_supplier.join(products, rules.SUPPLIER).select(
         rules.SUPPLIER, "packs", "rows", "products", "types")
+
+
+def supplier_outreach(catalog: DataFrame, fields: DataFrame, formats: DataFrame) -> DataFrame:
+    """Per supplier and e-mail address: the pack products that name it, and their pack types.
+
+    Addresses are compared in lower case without surrounding spaces.  Products without
+    any address are counted under a null one.
+    """
+    contacts = F.array(*[F.struct(
+        F.nullif(F.lower(F.regexp_replace(f"email_contact_{n}", r"(?U)^\s+|\s+$", "")), F.lit("")).alias("email"),
+        F.col(f"nom_et_role_contact_{n}").alias("name")) for n in (1, 2, 3)])
+    named = F.filter(contacts, lambda c: c["email"].isNotNull())
+    products = fan_out_product_types(exportable_products(catalog), fields, formats).select(
+        *PACK_KEYS, rules.CATALOG_KEY, F.explode_outer(named).alias("c"))
+    return products.groupBy(rules.SUPPLIER, F.col("c.email").alias("email")).agg(
+        F.max("c.name").alias("contact_name"), F.count_distinct(rules.CATALOG_KEY).alias("products"),
+        F.array_join(F.array_sort(F.collect_set("product_type")), ",").alias("product_types"))

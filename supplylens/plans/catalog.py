@@ -75,6 +75,16 @@ def merge_keep_existing(spark, tables_dir):
                                    read_table(spark, tables_dir, "staged_products"))
 
 
+def backfill_catalog(spark, tables_dir):
+    """The catalog as daily refreshes over the whole feed history would have left it."""
+    new = cat.backfill_catalog(
+        read_table(spark, tables_dir, "catalog"),
+        {"fournisseur": read_table(spark, tables_dir, "supplier_feed"),
+         "produit": read_table(spark, tables_dir, "product_feed")})
+    return write_new_version(new, f"{work_dir(spark, 'backfill_catalog')}/catalog",
+                             [table_path(tables_dir, "catalog")])
+
+
 def feed_rejects(spark, tables_dir):
     return cat.feed_rejects({"fournisseur": read_table(spark, tables_dir, "supplier_feed"),
                              "produit": read_table(spark, tables_dir, "product_feed")})
@@ -97,28 +107,19 @@ def catalog_change_log(spark, tables_dir):
 
 # --- from landed files ----------------------------------------------------------
 
-def feeds_from_files(files: DataFrame, cache: bool = True) -> dict[str, DataFrame]:
+def feeds_from_files(files: DataFrame) -> dict[str, DataFrame]:
     """Decode landed files into supplier and product feed lines.
 
-    Returns ``fournisseur`` and ``produit`` line tables (stored feed column
-    names) and ``file_rejects`` (file_name, kind, reason) for files that are
-    not feeds or do not decode.  With ``cache`` the decoded files are kept
-    in memory, since every output reads them; call ``release`` afterwards.
+    Returns ``fournisseur`` and ``produit`` line tables and ``file_rejects``
+    (file_name, kind, reason) for files that are not feeds or do not decode.
+    The decoded files are cached, since every output reads them; call
+    ``release`` afterwards.
     """
-    decoded = landed.decode_feed_files(files)
-    if cache:
-        decoded = decoded.persist()
-    lines = landed.feed_lines(decoded)
-    names = landed.header_names(lines)
-    out = {"file_rejects": decoded.where(F.col("reason").isNotNull())
-           .select("file_name", "kind", "reason")}
-    for kind in ("fournisseur", "produit"):
-        table = landed.feed_table(lines, kind, names.get(kind, []), rename=True)
-        if rules.REF not in table.columns:
-            table = table.withColumn(rules.REF, F.lit(None).cast("string"))
-        out[kind] = table
-    out["_cached"] = decoded
-    return out
+    decoded = landed.decode_feed_files(files).persist()
+    return {"fournisseur": landed.feed_lines(decoded, "fournisseur"),
+            "produit": landed.feed_lines(decoded, "produit"),
+            "file_rejects": decoded.where(F.col("reason").isNotNull()).select("file_name", "kind", "reason"),
+            "_cached": decoded}
 
 
 def release(feeds: dict[str, DataFrame]) -> None:
@@ -126,6 +127,18 @@ def release(feeds: dict[str, DataFrame]) -> None:
     feeds["_cached"].unpersist()
 
 
+def read_feed(files: DataFrame, kind: str) -> dict[str, DataFrame]:
+    """Lines of one kind of feed file, and the files of that kind that were rejected.
+
+    Both are written under the work area, so each file is decoded once.
+    """
+    feeds = feeds_from_files(files.where(landed.file_kind("file_name") == kind))
+    written = write_refresh({"lines": feeds[kind], "file_rejects": feeds["file_rejects"]},
+                            work_dir(files.sparkSession, f"read_{kind}"), [])
+    release(feeds)
+    return written
+
+
 def refresh_catalog_from_files(spark, tables_dir):
     """List, route, decode and upsert the landed feed files, then merge them
     into the catalog; returns the new catalog version."""

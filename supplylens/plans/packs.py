@@ -25,11 +25,6 @@ def pack_rows_with_fields(catalog: DataFrame, fields: DataFrame, formats: DataFr
     return ops.pack_rows(catalog, fields, formats, carry=ops.MAPPED_SOURCES)
 
 
-def wide_packs(catalog: DataFrame, fields: DataFrame, formats: DataFrame) -> DataFrame:
-    """Pack rows with every mapped template field as a column."""
-    return widen_pack_rows(pack_rows_with_fields(catalog, fields, formats), fields)
-
-
 def widen_pack_rows(rows: DataFrame, fields: DataFrame) -> DataFrame:
     """Mapped template fields of pack rows as columns.
 
@@ -111,3 +106,7 @@ def check_enum_domains(spark, tables_dir):
 def pack_summary(spark, tables_dir):
     return ops.pack_summary(ops.pack_rows(*_inputs(spark, tables_dir)))
 
+
+def supplier_outreach(spark, tables_dir):
+    """Whom to write to at each supplier, and about how many undeclared products."""
+    return ops.supplier_outreach(*_inputs(spark, tables_dir))

@@ -7,28 +7,26 @@ English one adds the daily KPI and stamps lines as data-quality traces.
 The distinct, classified lines are written once as a Parquet table in a
 fresh folder under the shared checkpoint area; this cuts the lineage and
 lets every later step read only the columns and the section it needs.
-Two small metadata queries over that table shape the wide report: which
-columns are empty in every line (they are dropped) and which missing-link
-edges occur (one column each, in first-seen order).  Both return a handful
-of names, never rows.  When an error log holds more distinct edges than
-``max_edge_columns``, the missing section keeps the per-edge cells in one
-map column (``missing_links``) instead of one column per edge, which holds
-the same content for any number of edges.
+One small metadata query over that table finds the columns that are empty in
+every line; they are dropped.  ``missing_links`` maps each missing-link edge of a
+line to its explanation, whatever the number of edges in the log.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplylens import rules
 from supplylens.functions import errors as fx
 from supplylens.operators import errors as ops
-from supplylens.session import work_dir
+from supplylens.operators.ordering import number_within_groups
+from supplylens.session import saved, work_dir
+from supplylens.sources.delimited import write_delimited
+from supplylens.sources.exports import read_error_log
 
-MAX_EDGE_COLUMNS = 500
 EN_RENAMES = {rules.TRACE_TYPE: "ParentType", rules.TRACE_NUMBER: "ParentNumber",
               rules.TRACE_ID: "ParentId"}
 
@@ -38,14 +36,12 @@ class QualityReport:
     logical: DataFrame
     perfect: DataFrame
     missing: DataFrame
-    log: DataFrame | None = None
+    kpi: DataFrame | None = None
 
     def sections(self) -> dict[str, DataFrame]:
-        return {"logical": self.logical, "perfect": self.perfect, "missing": self.missing}
-
-    def kpi(self) -> DataFrame:
-        """The report's KPI table, computed only when asked for."""
-        return ops.error_kpi(self.log)
+        """The report's tables by name; the English report has the daily KPI too."""
+        tables = {"logical": self.logical, "perfect": self.perfect, "missing": self.missing}
+        return tables if self.kpi is None else {**tables, "kpi": self.kpi}
 
 
 def empty_columns(lines: DataFrame, candidates: list[str]) -> list[str]:
@@ -60,40 +56,14 @@ def empty_columns(lines: DataFrame, candidates: list[str]) -> list[str]:
     return [c for c in candidates if counts[c] == 0]
 
 
-def edge_names(lines: DataFrame, limit: int) -> list[str] | None:
-    """Distinct edges in first-seen order, or None when there are more than ``limit``.
-
-    ``lines`` are report lines (ErrorType, section).  One pass over the
-    missing section: each edge's first (line, position) by a partially
-    aggregated ``min``, then the first ``limit + 1`` edges by a top-k.
-    """
-    entries = lines.where(F.col("__section") == "missing").select(
-        *ops.LINE_COLS, F.explode(fx.missing_entries(F.col("ErrorType"))).alias("e"))
-    firsts = entries.groupBy(F.col("e.edge").alias("edge")).agg(
-        F.min(F.struct(*ops.LINE_COLS, F.col("e.pos").alias("pos"))).alias("first"))
-    rows = firsts.orderBy("first", "edge").limit(limit + 1).select("edge").collect()
-    names = [r["edge"] for r in rows]
-    return None if len(names) > limit else names
-
-
-def _with_edge_cells(section: DataFrame, cells: Column, edges: list[str] | None) -> DataFrame:
-    if edges is None:
-        return section.withColumn("missing_links", cells)
-    with_map = section.withColumn("__cells", cells)
-    return with_map.select(
-        *[c for c in section.columns],
-        *[F.coalesce(F.try_element_at(F.col("__cells"), F.lit(e)), F.lit("")).alias(e)
-          for e in edges])
-
-
 def _prepare(log: DataFrame, renames: dict[str, str]) -> tuple[DataFrame, list[str]]:
     """Distinct, non-empty lines with ErrorType in place of the message and
     all-null columns removed; returns (lines, dropped columns).
 
     ErrorType and the section are computed before the de-duplication, so
     the message regex runs once per row.  The lines are written to the
-    shared work area and read back, so the three sections, the edge
-    discovery and the first-line lookup share one de-duplication.
+    shared work area and read back, so the three sections and the
+    first-line lookup share one de-duplication.
     """
     spark = log.sparkSession
     cols = [c for c in log.columns if c != rules.ERROR_MESSAGE]
@@ -116,8 +86,17 @@ def missing_line_keys(lines: DataFrame, key: str) -> DataFrame:
     return lines.where(F.col("__section") == "missing").select(key, *ops.LINE_COLS)
 
 
-def quality_report_en(log: DataFrame, max_edge_columns: int = MAX_EDGE_COLUMNS) -> QualityReport:
-    """English triage report: KPI plus three stamped, explained sections."""
+def blank_traces(missing: DataFrame, lines: DataFrame, key: str, protected: list[str]) -> DataFrame:
+    """The missing section with the repeats of each trace blanked."""
+    if key not in missing.columns:
+        return missing
+    components = [c for c in missing.columns if c.startswith("c_")]
+    return ops.blank_repeats(missing, [key], [*ops.LINE_COLS, *components, "ErrorType", *protected],
+                             source=missing_line_keys(lines, key))
+
+
+def quality_report_en(log: DataFrame) -> QualityReport:
+    """English triage report: the daily KPI and three stamped, explained sections."""
     lines, _ = _prepare(log, EN_RENAMES)
     lines = lines.withColumn("DataQualityType", fx.quality_type("ErrorType"))
 
@@ -133,59 +112,82 @@ def quality_report_en(log: DataFrame, max_edge_columns: int = MAX_EDGE_COLUMNS)
         return df.select(*ops.LINE_COLS, *extra, *body,
                          F.lit(rules.QUALITY_ERROR_STATUS).alias("ErrorStatus"), *when)
 
-    logical = stamp(lines.where(F.col("__section") == "logical"))
-    perfect = stamp(lines.where(F.col("__section") == "perfect"))
-    missing = stamp(lines.where(F.col("__section") == "missing"))
+    sections = {name: stamp(lines.where(F.col("__section") == name)) for name, _ in rules.SECTION_PREFIXES}
+    missing = blank_traces(sections["missing"], lines, "ParentId", ["ParentType", "TraceNumber", "TraceType"])
+    missing = ops.with_entries(missing).withColumn("missing_links", ops.english_cells(F.col("__entries")))
+    return QualityReport(logical=sections["logical"], perfect=sections["perfect"],
+                         missing=missing.drop("__entries", "ErrorType"), kpi=ops.error_kpi(log))
 
-    edges = edge_names(lines, max_edge_columns)
-    missing = ops.with_entries(missing)
-    cells = ops.edge_cells(F.col("__entries"), lambda e: fx.entry_text(e["edge"], e["detail"]))
-    explained = F.transform_values(cells, lambda k, v: fx.explain_cell_en(v, k))
-    missing = _with_edge_cells(missing, explained, edges).drop("__entries")
-    protected = _protected(missing.columns, edges, ["ParentType", "TraceNumber", "TraceType",
-                                                    "ErrorType", "missing_links"])
-    if "ParentId" in missing.columns:
-        missing = ops.blank_repeats(missing, "ParentId", protected,
-                                    source=missing_line_keys(lines, "ParentId"))
-    missing = missing.drop("ErrorType")
-    return QualityReport(logical=logical, perfect=perfect, missing=missing, log=log)
 
-
-def _protected(columns: list[str], edges: list[str] | None, names: list[str]) -> list[str]:
-    comp = [c for c in columns if c.startswith("c_")]
-    return [*ops.LINE_COLS, *comp, *(edges or []), *names]
-
-
-def quality_report_fr(log: DataFrame, max_edge_columns: int = MAX_EDGE_COLUMNS) -> QualityReport:
+def quality_report_fr(log: DataFrame) -> QualityReport:
     """French triage report: three sections, missing links explained in French."""
     lines, _ = _prepare(log, {})
+    sections = {name: lines.where(F.col("__section") == name).drop("__section")
+                for name, _ in rules.SECTION_PREFIXES}
+    missing = blank_traces(sections["missing"], lines, rules.TRACE_ID, [rules.TRACE_TYPE, rules.TRACE_NUMBER])
+    trace_type = F.col(rules.TRACE_TYPE) if rules.TRACE_TYPE in missing.columns \
+        else F.lit(None).cast("string")
+    missing = ops.with_entries(missing).withColumn(
+        "missing_links", ops.french_cells(F.col("__entries"), trace_type))
+    return QualityReport(logical=sections["logical"], perfect=sections["perfect"],
+                         missing=missing.drop("__entries", "ErrorType"))
 
-    def body(df: DataFrame) -> DataFrame:
-        return df.drop("__section")
 
-    logical = body(lines.where(F.col("__section") == "logical"))
-    perfect = body(lines.where(F.col("__section") == "perfect"))
-    missing = body(lines.where(F.col("__section") == "missing"))
+def export_reports(log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The English report of every raw export in ``log`` and each export's daily KPI.
 
-    edges = edge_names(lines, max_edge_columns)
-    trace_type = F.col(rules.TRACE_TYPE) if rules.TRACE_TYPE in missing.columns \
-        else F.lit(None).cast("string")
-    missing = ops.with_entries(missing)
-    cells = ops.french_cells(F.col("__entries"), trace_type)
-    missing = _with_edge_cells(missing, cells, edges).drop("__entries")
-    protected = _protected(missing.columns, edges, [rules.TRACE_TYPE, rules.TRACE_NUMBER,
-                                                    "ErrorType", "missing_links"])
-    if rules.TRACE_ID in missing.columns:
-        missing = ops.blank_repeats(missing, rules.TRACE_ID, protected,
-                                    source=missing_line_keys(lines, rules.TRACE_ID))
-    missing = missing.drop("ErrorType")
-    return QualityReport(logical=logical, perfect=perfect, missing=missing)
+    ``log`` is a log read by ``read_error_log``; each ``log_file`` is a report of its own.
+    Returns (report lines, KPI rows).  ``links`` maps a line's missing-link edges to their
+    explanations.  The first missing-relationship line of a trace in a file stays whole.
+    """
+    lines = log.select("*", fx.error_type(rules.ERROR_MESSAGE).alias("__type"))
+    lines = lines.withColumn("section", fx.section("__type")).where(F.col("section").isNotNull())
+    missing = F.col("section") == "missing"
+    lines = lines.withColumn("__entries", F.when(missing, fx.missing_entries(F.col("__type"))))
+    no_links = F.create_map().cast("map<string,string>")
+    stamped = lines.select(
+        *ops.LINE_COLS, "section",
+        F.concat(F.lit(rules.QUALITY_TRACE_PREFIX), rules.TRACE_TYPE).alias("TraceType"),
+        F.col(rules.TRACE_NUMBER).alias("TraceNumber"), F.col(rules.TRACE_TYPE).alias("ParentType"),
+        F.col(rules.TRACE_NUMBER).alias("ParentNumber"), F.col(rules.TRACE_ID).alias("ParentId"),
+        fx.quality_type("__type").alias("DataQualityType"),
+        F.lit(rules.QUALITY_ERROR_STATUS).alias("ErrorStatus"),
+        fx.time_since_error(rules.CREATED_AT).alias("TimeSinceError"),
+        F.when(~missing, F.col("__type")).alias("ErrorType"),
+        F.coalesce(ops.english_cells(F.col("__entries")), no_links).alias("links"),
+        F.map_filter("components", lambda name, _: ~name.isin(*rules.TECHNICAL_COMPONENTS)).alias("components"))
+    blanked = ["ParentNumber", "ParentId", "DataQualityType", "ErrorStatus", "TimeSinceError"]
+    # Each line of the duplicate sections is a group of its own, so it stays whole.
+    own_line = F.when(~missing, F.col(rules.LINE_NO))
+    keyed = lines.select(*ops.LINE_COLS, F.col(rules.LOG_FILE).alias("__file"),
+                         F.col(rules.TRACE_ID).alias("__trace"), own_line.alias("__own"))
+    report = ops.blank_repeats(stamped, ["__file", "__trace", "__own"],
+                               [c for c in stamped.columns if c not in blanked], source=keyed)
+    counts = ops.kpi_lines(log).groupBy(rules.LOG_FILE, *ops.KPI_KEYS).agg(F.count(F.lit(1)).alias("Count"))
+    numbered = number_within_groups(counts, [rules.LOG_FILE], ops.KPI_KEYS, "TraceNumber")
+    return report, ops.stamp_kpi(numbered, rules.LOG_FILE)
+
+
+def write_export_reports(files: DataFrame) -> DataFrame:
+    """Write the report and the KPI of every export among ``files`` as ``;`` text, one folder per export."""
+    spark = files.sparkSession
+    report, kpi = export_reports(saved(read_error_log(files), "error_exports"))
+    report = saved(report, "export_report_lines")
+    out = work_dir(spark, "export_reports")
+    for name, table, order in (("sections", report, [rules.LOG_FILE, "section", rules.LINE_NO]),
+                               ("kpi", kpi, [rules.LOG_FILE, "TraceNumber"])):
+        # Ranges keep an export's lines in few files, and split a very large export.
+        write_delimited(table.repartitionByRange(*order).sortWithinPartitions(*order), f"{out}/{name}",
+                        partition_by=[c for c in order if c in (rules.LOG_FILE, "section")])
+    return report
 
 
 def report_as_one(report: QualityReport) -> DataFrame:
     """All sections in one DataFrame with a ``section`` column."""
     out = None
     for name, df in report.sections().items():
-        tagged = df.select(F.lit(name).alias("section"), *df.columns)
+        # KPI rows are numbered, traces have a number as text.
+        tagged = df.select(F.lit(name).alias("section"), *[
+            F.col(c).cast("string") if c == "TraceNumber" else c for c in df.columns])
         out = tagged if out is None else out.unionByName(tagged, allowMissingColumns=True)
     return out

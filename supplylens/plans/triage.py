@@ -99,7 +99,7 @@ def blank_repeats(spark, tables_dir):
         log.where(F.col(rules.ERROR_MESSAGE).startswith(prefix)), rules.TRACE_ID, rules.TRACE_TYPE,
         rules.TRACE_NUMBER, rules.MANUFACTURER, rules.CREATED_AT, rules.LOT_NUMBER)
     protected = [*ops.LINE_COLS, rules.TRACE_TYPE, rules.TRACE_NUMBER, rules.LOT_NUMBER]
-    return ops.blank_repeats(lines, rules.TRACE_ID, protected)
+    return ops.blank_repeats(lines, [rules.TRACE_ID], protected)
 
 
 def drop_all_duplicates(spark, tables_dir):
@@ -171,7 +171,7 @@ def redelivered_files(spark, tables_dir):
 
 
 def quality_report_en(spark, tables_dir):
-    """The English report's three sections as one table (``section`` column)."""
+    """The English report's daily KPI and three sections as one table (``section`` column)."""
     return reports.report_as_one(reports.quality_report_en(error_log(spark, tables_dir)))
 
 

@@ -26,6 +26,20 @@ TECHNICAL_COLUMNS = (
     "c_preceding_event_number_rnm01_second_part", "c_formatted_preceding_article_supplier",
 )
 
+# Header of a raw error export -> error-log column, in table order.
+EXPORT_COLUMNS = (
+    ("traceId", TRACE_ID), ("TraceType", TRACE_TYPE), ("TraceNumber", TRACE_NUMBER),
+    ("Manufacturer", MANUFACTURER), ("createdAt", CREATED_AT), ("_ErrorCode", ERROR_CODE),
+    ("_ErrorMessage", ERROR_MESSAGE), ("hours_since_error", "hours_since_error"),
+    ("businessName", "business_name"), ("formatted_supplier", "formatted_supplier"),
+)
+COMPONENT_PREFIX = "C."
+# Component columns that quality-trace records do not carry.
+TECHNICAL_COMPONENTS = (
+    "C.preceding_event_number_rnm01_first_part", "C.preceding_event_number_rnm01_second_part",
+    "C.formatted_preceding_article_supplier",
+)
+
 # Columns ignored when deciding that two error lines are duplicates.
 DUPLICATE_IGNORED_COLUMNS = (LOG_FILE, LINE_NO, TRACE_NUMBER, ERROR_CODE, ERROR_MESSAGE)
 
@@ -147,6 +161,9 @@ STATUS_ABSENT = "ABSENT"
 FEED_KINDS = (("fournisseur", "FOURNISSEUR"), ("produit", "PRODUIT"))
 REJECTED_KIND = "rejected"
 FEED_WIDTH = {"fournisseur": 19, "produit": 33}
+FEED_ATTRIBUTES = {"fournisseur": SUPPLIER_ATTRIBUTES, "produit": PRODUCT_ATTRIBUTES}
+# Header of a feed file -> column, where their letters and digits differ.
+HEADER_ALIASES = {"column": "colonne"}
 # Mojibake markers: a UTF-8 text read as cp1252, or an undecodable byte.
 MOJIBAKE_CHARS = ("Ã", "�")
 

@@ -13,9 +13,11 @@ round trip is exact:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import MapType, StructType
 
 WRITE_OPTIONS = {
     "sep": ";", "header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"',
@@ -30,39 +32,15 @@ READ_OPTIONS = {
 }
 
 
-# Error exports are read whatever the case of their ".csv" extension.
-EXPORT_GLOB = "*.[cC][sS][vV]"
-
-
-def read_error_exports(spark: SparkSession, folder: str, schema: StructType | str | None = None) -> DataFrame:
-    """Raw ``;``-separated error-log exports in ``folder`` as log lines.
-
-    Only files named ``*.csv`` (any case) are read.  Every header column is
-    kept as text (or typed by ``schema``), and each line gets ``log_file``
-    (the export's file name) and ``line_no`` (its record number in the
-    file, 1-based, header excluded; a quoted cell may span lines).
+def write_delimited(df: DataFrame, path: str, mode: str = "errorifexists",
+                    partition_by: Sequence[str] = ()) -> None:
+    """Write ``df`` as ``;``-separated UTF-8 files with a header under ``path``.
 
-    A multi-line export is read by one task, in order, so row ids rise by
-    one along a file; the record number is the id minus the file's first
-    id, found by a per-file ``min`` (one row per file) and a join.  Pass
-    ``schema`` when the folder may hold no export yet: without files there
-    is no header to name the columns.
+    Maps are written as JSON text.
     """
-    reader = spark.read.options(**READ_OPTIONS).option("pathGlobFilter", EXPORT_GLOB)
-    if schema is not None:
-        reader = reader.schema(schema)
-    raw = reader.csv(folder)
-    tagged = raw.select("*", F.col("_metadata.file_name").alias("__file"),
-                        F.monotonically_increasing_id().alias("__id"))
-    firsts = tagged.groupBy("__file").agg(F.min("__id").alias("__first"))
-    numbered = tagged.join(firsts, "__file")
-    return numbered.select(F.col("__file").alias("log_file"),
-                           (F.col("__id") - F.col("__first") + 1).alias("line_no"), *raw.columns)
-
-
-def write_delimited(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write ``df`` as ``;``-separated UTF-8 files with a header under ``path``."""
-    df.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
+    flat = df.select(*[F.to_json(f.name).alias(f.name) if isinstance(f.dataType, MapType) else f.name
+                       for f in df.schema.fields])
+    flat.write.mode(mode).partitionBy(*partition_by).options(**WRITE_OPTIONS).csv(path)
 
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from supplylens import rules
 from supplylens.operators import catalog as cat
 from supplylens.plans.catalog import feeds_from_files, release
+from supplylens.sources.landed import as_landed
 
 KINDS = ("fournisseur", "produit")
 
@@ -57,8 +58,7 @@ def base_table(spark: SparkSession, out_dir: str, kind: str, since_batch: int |
         else f"{out_dir.rstrip('/')}/staging_{kind}"
     if not _exists(spark, path):
         return None
-    # Files of a later batch may have columns that earlier ones lack.
-    log = spark.read.option("mergeSchema", "true").parquet(path)
+    log = spark.read.parquet(path)
     if since_batch is not None:
         log = log.where(F.col("batch_id") > since_batch)
     return cat.stage_last_lines(log.drop("batch_id"))
@@ -121,13 +121,20 @@ def _write_catalog(df: DataFrame, batch_id: int, out_dir: str) -> None:
 
 def run_ingest(spark: SparkSession, source_dir: str, out_dir: str, file_glob: str = "*.parquet",
                max_files_per_trigger: int | None = None,
-               merge: bool = False, initial_catalog: DataFrame | None = None) -> None:
-    """Process every available landed file (``availableNow``), then stop."""
-    schema = spark.read.option("pathGlobFilter", file_glob).parquet(source_dir).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+               merge: bool = False, initial_catalog: DataFrame | None = None,
+               raw_files: bool = False) -> None:
+    """Process every available landed file (``availableNow``), then stop.
+
+    ``source_dir`` holds tables of landed files or, with ``raw_files``, the files themselves.
+    """
+    reader = spark.readStream.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = reader.parquet(source_dir)
+    if raw_files:
+        files = as_landed(reader.format("binaryFile").load(source_dir))
+    else:
+        schema = spark.read.option("pathGlobFilter", file_glob).parquet(source_dir).schema
+        files = reader.schema(schema).parquet(source_dir)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         # File order inside a batch is (modified, file_name); the staging

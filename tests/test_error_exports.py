@@ -1,43 +1,113 @@
-"""Reading raw error-log exports: names, quoting, multi-line cells, numbering."""
+"""Raw exports and feed files: every cell equals what a plain CSV reader finds under its header."""
 
 from __future__ import annotations
 
+import csv
+import io
 import os
+import re
+import unicodedata
 
-from supplylens.sources.delimited import read_error_exports
-
-
-def test_exports_are_read_with_file_and_record_number(spark, scratch):
-    folder = os.path.join(scratch, "exports")
-    os.makedirs(folder)
-    # Made-up exports: a lower-case and an upper-case .csv, and a note that
-    # must be skipped.  One cell spans two lines, one holds a quote.
-    with open(os.path.join(folder, "traceerr_EST_20240101_1.csv"), "w", encoding="utf-8") as f:
-        f.write('traceId;ErrorMessage;Remark\n')
-        f.write('T1;Duplicate with 5;\n')
-        f.write('T2;"Missing relationship: a->b (x: 1)\nsecond line";"say ""hi"""\n')
-        f.write('T3;Perfect;é\n')
-    with open(os.path.join(folder, "traceerr_OUEST_20240102_2.CSV"), "w", encoding="utf-8") as f:
-        f.write('traceId;ErrorMessage;Remark\nU1;Duplicate with 1;r\n')
-    with open(os.path.join(folder, "readme.txt"), "w", encoding="utf-8") as f:
-        f.write('traceId;ErrorMessage;Remark\nX;not an export;\n')
-    rows = {(r.log_file, r.line_no): r for r in read_error_exports(spark, folder).collect()}
-    assert set(rows) == {("traceerr_EST_20240101_1.csv", 1), ("traceerr_EST_20240101_1.csv", 2),
-                         ("traceerr_EST_20240101_1.csv", 3), ("traceerr_OUEST_20240102_2.CSV", 1)}
-    first = rows[("traceerr_EST_20240101_1.csv", 1)]
-    assert first.traceId == "T1" and first.Remark is None
-    second = rows[("traceerr_EST_20240101_1.csv", 2)]
-    assert second.ErrorMessage == "Missing relationship: a->b (x: 1)\nsecond line"
-    assert second.Remark == 'say "hi"'
-    assert rows[("traceerr_EST_20240101_1.csv", 3)].Remark == "é"
-    assert rows[("traceerr_OUEST_20240102_2.CSV", 1)].traceId == "U1"
-
-
-def test_empty_export_folder_with_schema_gives_no_lines(spark, scratch):
-    folder = os.path.join(scratch, "none")
-    os.makedirs(folder)
-    with open(os.path.join(folder, "notes.txt"), "w", encoding="utf-8") as f:
-        f.write("not an export\n")
-    df = read_error_exports(spark, folder, "traceId string, ErrorMessage string")
-    assert df.columns == ["log_file", "line_no", "traceId", "ErrorMessage"]
-    assert df.count() == 0
+import pyarrow.parquet as pq
+import pytest
+
+from supplylens import rules
+from supplylens.plans import catalog, reports
+from supplylens.sources import exports, landed
+
+
+def stored_files(tables, name):
+    return pq.read_table(f"{tables}/{name}.parquet").to_pylist()
+
+
+def csv_rows(text):
+    rows = [r for r in csv.reader(io.StringIO(text, newline=""), delimiter=";") if r]
+    return rows[0], rows[1:]
+
+
+@pytest.mark.parametrize("which", ["tables_medium", "tables_odd"])
+def test_exports_are_read_by_header(spark, request, which):
+    tables = request.getfixturevalue(which)
+    want = {}
+    for file in stored_files(tables, "error_exports"):
+        if not file["file_name"].lower().endswith(".csv"):
+            continue
+        header, rows = csv_rows(file["content"].decode())
+        for n, row in enumerate(rows, start=1):
+            cells = {h: c for h, c in zip(header, row) if c != ""}
+            want[file["file_name"], n] = (*[cells.get(raw) for raw, _ in rules.EXPORT_COLUMNS],
+                                          {h: c for h, c in cells.items() if h.startswith("C.")})
+    log = exports.read_error_log(spark.read.parquet(f"{tables}/error_exports.parquet"))
+    got = {(r[0], r[1]): tuple(r[2:]) for r in log.collect()}
+    assert got == want
+
+
+def plain(header):
+    letters = unicodedata.normalize("NFKD", header).encode("ascii", "ignore").decode().lower()
+    return re.sub("[^a-z0-9]", "", letters)
+
+
+def decoded(content, kind):
+    for encoding in ("cp1252", "utf-8")[:1 if kind == "fournisseur" else 2]:
+        try:
+            header, rows = csv_rows(content.decode(encoding))
+        except UnicodeDecodeError:
+            continue
+        width = rules.FEED_WIDTH[kind]
+        if kind == "fournisseur" or not any(m in c for r in rows for c in r[:width] for m in rules.MOJIBAKE_CHARS):
+            return header[:width], rows
+    return None
+
+
+@pytest.mark.parametrize("kind", ["fournisseur", "produit"])
+def test_feed_files_fill_columns_by_header(spark, tables_medium, kind):
+    names = [rules.REF, *rules.FEED_ATTRIBUTES[kind]]
+    want, rejected = {}, set()
+    for file in stored_files(tables_medium, "feed_files"):
+        upper = file["file_name"].upper()
+        if ("FOURNISSEUR" in upper) != (kind == "fournisseur") or not ("FOURNISSEUR" in upper or "PRODUIT" in upper):
+            continue
+        text = decoded(file["content"], kind)
+        if text is None:
+            rejected.add(file["file_name"])
+            continue
+        keys = ["colonne" if plain(h) == "column" else plain(h) for h in text[0]]
+        for n, row in enumerate(text[1], start=2):
+            cells = dict(zip(keys, row))
+            want[file["file_name"], n] = (file["modified"], *[cells.get(plain(c)) or None for c in names])
+    read = catalog.read_feed(spark.read.parquet(f"{tables_medium}/feed_files.parquet"), kind)
+    got = {(r.source_file, r.line_no): (r.file_modified, *[r[c] for c in names]) for r in read["lines"].collect()}
+    assert want and got == want
+    assert {r.file_name for r in read["file_rejects"].collect()} == rejected
+
+
+def test_report_of_exports_in_a_folder(spark, tmp_path):
+    # Made-up exports with different columns; two edges differ only in case.
+    files = {
+        "log été_1.csv": 'traceId;TraceType;_ErrorMessage;Manufacturer;createdAt;C.Lot\n'
+                         'T1;PACK;"Missing relationship trace->PACK (LotNumber: 1), trace->Pack (LotNumber: 2)";M;2024-03-05;L\n'
+                         'T1;PACK;Missing relationship trace->PACK (LotNumber: 3);M;2024-03-05;\n;;;;;\n',
+        "log_2.CSV": '_ErrorMessage;C.Other;traceId\r\nDuplicate with 5;"a;\r\n""b""";T1\r\n',
+        "note.txt": "traceId\nX\n",
+    }
+    for name, text in files.items():
+        with open(os.path.join(tmp_path, name), "w", encoding="utf-8", newline="") as out:
+            out.write(text)
+    log = exports.read_error_log(landed.files_in_folder(spark, str(tmp_path)))
+    assert {(r.log_file, r.line_no) for r in log.collect()} == {
+        ("log été_1.csv", 1), ("log été_1.csv", 2), ("log été_1.csv", 3), ("log_2.CSV", 1)}
+    report, kpi = reports.export_reports(log)
+    lines = {(r.log_file, r.line_no): r for r in report.collect()}
+    first, later, other = lines["log été_1.csv", 1], lines["log été_1.csv", 2], lines["log_2.CSV", 1]
+    assert len(lines) == 3 and set(first.links) == {"trace->PACK", "trace->Pack"}
+    assert (first.ParentId, first.TimeSinceError, first.components) == ("T1", "2024 / 03 / 05", {"C.Lot": "L"})
+    assert (later.ParentId, later.TimeSinceError, later.ParentType) == ("", "", "PACK") and later.links
+    assert (other.section, other.ParentId, other.links) == ("perfect", "T1", {})
+    assert other.components == {"C.Other": 'a;\r\n"b"'}
+    assert [(r.log_file, r.TraceNumber, r.Count) for r in kpi.collect()] == [("log été_1.csv", 1, 2)]
+    assert reports.write_export_reports(landed.files_in_folder(spark, str(tmp_path))).count() == 3
+
+
+def test_folder_without_exports_gives_no_lines(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("not an export\n")
+    assert exports.read_error_log(landed.files_in_folder(spark, str(tmp_path))).count() == 0
