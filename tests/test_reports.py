@@ -27,7 +27,8 @@ LINE = ("log_file", "line_no")
 
 def _rows(df, cols=None):
     cols = cols or df.columns
-    return Counter(tuple(r) for r in df.select(*cols).collect())
+    return Counter(tuple(tuple(v.items()) if isinstance(v, dict) else v for v in r)
+                   for r in df.select(*cols).collect())
 
 
 @pytest.fixture(scope="module")
@@ -40,23 +41,20 @@ def report_fr(spark, tables_medium):
     return triage.quality_report_fr(spark, tables_medium).persist()
 
 
-def _edge_columns(report):
-    return [c for c in report.columns if "->" in c]
-
-
 @pytest.mark.parametrize("language", ["en", "fr"])
 def test_missing_cells_are_the_explanations(spark, tables_medium, report_en, report_fr, language):
     report = report_en if language == "en" else report_fr
     explain = triage.explain_missing_en if language == "en" else triage.explain_missing_fr
     cells = {(r.log_file, r.line_no, r.edge): r.explanation
              for r in explain(spark, tables_medium).collect()}
-    edges = _edge_columns(report)
-    assert edges, "the medium error log has missing links"
-    assert {e for (_, _, e) in cells} == set(edges)
-    missing = report.where(F.col("section") == "missing").select(*LINE, *edges).collect()
-    for row in missing:
-        for e in edges:
-            assert row[e] == cells.get((row.log_file, row.line_no, e), ""), (row.log_file, row.line_no, e)
+    assert cells, "the medium error log has missing links"
+    missing = report.where(F.col("section") == "missing").select(*LINE, "missing_links").collect()
+    assert {(r.log_file, r.line_no, e): text for r in missing for e, text in r.missing_links.items()} == cells
+
+
+def test_english_report_holds_the_kpi(spark, tables_medium, report_en):
+    kpi = triage.error_kpi_table(spark, tables_medium).withColumn("TraceNumber", F.col("TraceNumber").cast("string"))
+    assert _rows(report_en.where(F.col("section") == "kpi"), kpi.columns) == _rows(kpi)
 
 
 @pytest.mark.parametrize("language", ["en", "fr"])
@@ -73,9 +71,8 @@ def test_section_sizes_match_counts(spark, tables_medium, report_en, report_fr,
 def test_repeats_of_a_trace_are_blanked(spark, tables_medium, report_en, report_fr, language):
     report = report_en if language == "en" else report_fr
     key = "ParentId" if language == "en" else "trace_id"
-    protected = set(LINE) | set(_edge_columns(report)) | {
-        "section", "ParentType", "TraceNumber", "TraceType", "ErrorType", "DataQualityType",
-        "ErrorStatus", "TimeSinceError", "trace_type", "trace_number"}
+    protected = set(LINE) | {"section", "missing_links", "ParentType", "TraceNumber", "TraceType",
+                             "ErrorType", "trace_type", "trace_number"}
     protected |= {c for c in report.columns if c.startswith("c_")}
     missing = report.where(F.col("section") == "missing")
     log = triage.error_log(spark, tables_medium).dropDuplicates(list(LINE))
@@ -87,7 +84,8 @@ def test_repeats_of_a_trace_are_blanked(spark, tables_medium, report_en, report_
         if k not in first or (r.log_file, r.line_no) < first[k]:
             first[k] = (r.log_file, r.line_no)
     firsts = set(first.values())
-    free = [c for c in missing.columns if c not in protected]
+    kpi_only = {"Date", "KPIType", "Count", "Deactivated"}
+    free = [c for c in missing.columns if c not in protected | kpi_only]
     assert key in free
     blanked = kept = 0
     for row in missing.collect():
@@ -126,7 +124,8 @@ def test_report_drops_all_null_columns(spark):
     assert report.logical.count() == 0
     assert report.perfect.count() == 1
     missing = report.missing.collect()
-    assert len(missing) == 1 and missing[0]["trace->PACK"] == "LotNumber L9 not found in PACK"
+    assert len(missing) == 1 and missing[0]["missing_links"] == {
+        "trace->PACK": "LotNumber L9 not found in PACK"}
 
 
 def test_supplier_packs_hold_the_pack_rows_and_mapped_cells(spark, tables_medium):
