@@ -288,7 +288,11 @@ KPI_KEYS = ["ParentType", "Manufacturer", "Date", "KPIType"]
 
 
 def kpi_lines(log: DataFrame) -> DataFrame:
-    """One row per countable line with its four KPI keys."""
+    """One row per countable line with its four KPI keys.
+
+    Copies of a line are identical.  A stream remembers lines by their key alone,
+    which keeps its lasting state small.
+    """
     et = fx.error_type(rules.ERROR_MESSAGE)
     keyed = log.select(
         *LINE_COLS,
@@ -298,8 +302,9 @@ def kpi_lines(log: DataFrame) -> DataFrame:
         et.alias("__et"))
     keyed = keyed.where(F.col("__et").isNotNull() & F.col("ParentType").isNotNull()
                         & F.col("Manufacturer").isNotNull() & F.col("Date").isNotNull())
-    return keyed.select(*LINE_COLS, "ParentType", "Manufacturer", "Date",
-                        fx.kpi_type("__et").alias("KPIType")).distinct()
+    lines = keyed.select(*LINE_COLS, "ParentType", "Manufacturer", "Date",
+                         fx.kpi_type("__et").alias("KPIType"))
+    return lines.dropDuplicates(LINE_COLS) if log.isStreaming else lines.distinct()
 
 
 def kpi_counts(lines: DataFrame) -> DataFrame:
