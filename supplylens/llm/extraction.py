@@ -168,6 +168,38 @@ def regions(root: Node) -> list[tuple[str, Node]]:
     return found
 
 
+def _first(node: Node, tag: str) -> Node | None:
+    """The first element of a name inside another, in page order."""
+    for child in node.children or ():
+        if found := child if child.tag == tag else _first(child, tag):
+            return found
+    return None
+
+
+def text_below_heading(html: str) -> str:
+    """The text of a page's regions after their first h1; all of it if they have none."""
+    parts = [node for _, node in regions(parse(html))]
+    texts = [text for node in parts for text in blocks(node)]
+    heading = next(filter(None, (_first(node, "h1") for node in parts)), None)
+    title = blocks(heading) if heading else []
+    return "\n\n".join(texts[texts.index(title[0]) + 1:] if title and title[0] in texts else texts)
+
+
+def below_headings(pages: DataFrame) -> DataFrame:
+    """(page_id, url, text): what every page publishes below its heading.
+
+    ``pages`` has page_id, url and html; other columns are ignored.
+    """
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = pa.array([text_below_heading(h.as_py() or "") for h in batch.column("html")], pa.string())
+            yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), texts],
+                                             ["page_id", "url", "text"])
+
+    kind = pages.schema["page_id"].dataType.simpleString()
+    return pages.select("page_id", "url", "html").mapInArrow(read, f"page_id {kind}, url string, text string")
+
+
 @lru_cache(maxsize=64)
 def _regions_of(html: str) -> dict[str, Node]:
     return dict(regions(parse(html)))

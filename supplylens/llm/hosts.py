@@ -125,20 +125,25 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], least_good: float = 0.5)
         "good_share", "good_at_most")
 
 
-def page_outcomes(pages: DataFrame, documents: DataFrame, labels: DataFrame, opening: int = 40) -> DataFrame:
+def _text_key(text: Column) -> Column:
+    """Hash of a text without its white space; null if nothing is left."""
+    signs = F.regexp_replace(text, r"[\s\p{Z}\x1c-\x1f\x85]+", "")
+    return F.when(signs != "", F.xxhash64(signs))
+
+
+def page_outcomes(pages: DataFrame, documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Pages with ``good``: how the labelled documents that they publish were rated.
 
-    A page publishes a document if its heading opens like the document's text.  ``good`` is
-    1.0 if most of those documents are of quality and not toxic, else 0.0, and null if
-    no labelled document opens that way.
+    ``pages`` has page_id, url and text, the page's text below its heading.  A page publishes
+    a document if both texts are equal but for white space.  ``good`` is 1.0 if most of
+    those documents are of quality and not toxic, else 0.0, and null if none is labelled.
     """
-    heading = F.regexp_extract("html", r"(?s)<h1[^>]*>(.*?)</h1>", 1)
-    for entity, sign in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#x27;", "'"), ("&amp;", "&")):
-        heading = F.replace(heading, F.lit(entity), F.lit(sign))
     rated = labels.where("quality is not null and toxic is not null").select(
         "doc_id", ((F.col("quality") > 0) & (F.col("toxic") == 0)).cast("double").alias("fine"))
-    openings = documents.select("doc_id", F.substring("text", 1, opening).alias("opening")) \
-        .where(F.length("opening") == opening).join(rated, "doc_id") \
-        .groupBy("opening").agg(F.round(F.avg("fine")).alias("good"))
-    return pages.select("page_id", "url", F.substring(heading, 1, opening).alias("opening")) \
-        .join(openings, "opening", "left").select("page_id", "url", "good")
+    # Read from a table, ratings meet pages in a join that Spark splits for a text on many pages.
+    ratings = saved(documents.select("doc_id", _text_key(F.col("text")).alias("text_key"))
+                    .where("text_key is not null").join(rated, "doc_id")
+                    .groupBy("text_key").agg(F.round(F.avg("fine")).alias("good")), "text_ratings")
+    keyed = pages.select("page_id", "url", _text_key(F.col("text")).alias("text_key"))
+    # Written once, as reputations and verdicts both read it.
+    return saved(keyed.join(ratings, "text_key", "left").select("page_id", "url", "good"), "page_outcomes")

@@ -46,7 +46,8 @@ def grade_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def judge_page_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page with the url rule that fits it, or the verdict on its host."""
-    pages = hosts.page_outcomes(*[read(spark, tables_dir, t) for t in ("pages", "documents", "labels")])
+    texts = extraction.below_headings(read(spark, tables_dir, "pages"))
+    pages = hosts.page_outcomes(texts, *[read(spark, tables_dir, t) for t in ("documents", "labels")])
     return hosts.judge_urls(pages, URL_RULES)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections import defaultdict
+from html import escape
 
 import numpy as np
 import pyarrow as pa
@@ -139,6 +140,19 @@ def test_host_rules_and_reputation(spark):
     assert (judged[107]["verdict"], judged[108]["verdict"], judged[999]["host"]) == ("block", "allow", "")
 
 
+def test_pages_are_rated_by_the_whole_text_they_publish(spark):
+    # Pages and documents made up for the test; the first two share a long opening.
+    opening = "The same long opening of many documents, word for word, "
+    texts = [opening + "then\n a good <end>.", opening + "then a bad end.", "Short."]
+    pages = spark.createDataFrame(
+        [(i, f"http://a.b/{i}", f"<article><h1>{escape(t[:50])}</h1><p>{escape(t)}</p></article>")
+         for i, t in enumerate([*texts, opening + "and no rated document.", ""])], "page_id int, url string, html string")
+    documents = spark.createDataFrame([*enumerate(texts), (3, "")], "doc_id int, text string")
+    labels = spark.createDataFrame([(0, 1, 0), (1, 0, 0), (2, 1, 1), (3, 1, 0)], "doc_id int, quality int, toxic int")
+    rated = hosts.page_outcomes(extraction.below_headings(pages), documents, labels).collect()
+    assert {r["page_id"]: r["good"] for r in rated} == {0: 1.0, 1: 0.0, 2: 0.0, 3: None, 4: None}
+
+
 def test_quality_model_on_held_out_documents(spark, tables_large):
     documents = spark.read.parquet(f"{tables_large}/documents.parquet").select("doc_id", "text")
     grades = quality.graded(spark.read.parquet(f"{tables_large}/labels.parquet"))
