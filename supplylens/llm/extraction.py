@@ -1,25 +1,17 @@
-"""Extract the main text of web pages by induced wrappers.
+"""Extract the main text of web pages.
 
-Pages of one host share a template.  Each page's element tree is aligned with
-that of the host's first page by simple tree matching.  Aligned text that is the
-same on both is template; what differs fills slots.  Summed over all pages of
-the host, the region with the most varying text is its content slot, and every
-page gives the whole text of that region.
+The content of a page is the innermost element around all its articles, or around
+everything but menus and other asides.  A page gives the whole text of that element.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
 from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from supplylens.llm.hosts import host_of
-from supplylens.session import saved
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe)\b.*?(?:</\1\s*>|\Z)"
@@ -43,19 +35,19 @@ ASIDE_NAMES = frozenset("ad ads advert adverts advertisement banner breadcrumb b
 class Node:
     """An element, or a piece of text if it has no ``children``."""
 
-    __slots__ = ("label", "tag", "text", "children", "aside")
+    __slots__ = ("tag", "text", "children", "aside")
 
-    def __init__(self, label: str, tag: str, text: str = "", children: list | None = None, aside: bool = False):
-        self.label, self.tag, self.text, self.children, self.aside = label, tag, text, children, aside
+    def __init__(self, tag: str, text: str = "", children: list | None = None, aside: bool = False):
+        self.tag, self.text, self.children, self.aside = tag, text, children, aside
 
 
 def parse(html: str) -> Node:
     """Tolerant element tree of a page; scripts, styles, comments and the title are left out."""
-    root = Node("page", "page", children=[])
+    root = Node("page", children=[])
     stack, at = [root], 0
     for match in _TOKEN.finditer(html):
         if match.start() > at:
-            stack[-1].children.append(Node("#", "#", html[at:match.start()]))
+            stack[-1].children.append(Node("#", html[at:match.start()]))
         at = match.end()
         if not (tag := match[3]):
             continue
@@ -76,43 +68,27 @@ def parse(html: str) -> Node:
         names = " ".join(a or b or c for a, b, c in _NAMES.findall(match[4])).lower() if "=" in match[4] else ""
         aside = tag in ASIDE_TAGS or (tag == "header" and all(n.tag != "article" for n in stack)) \
             or not ASIDE_NAMES.isdisjoint(re.split(r"[\s_-]+", names))
-        node = Node(f"{tag}.{names}" if names else tag, tag, children=[], aside=aside)
+        node = Node(tag, children=[], aside=aside)
         stack[-1].children.append(node)
         if tag not in VOID and not match[4].endswith("/"):
             stack.append(node)
     if at < len(html):
-        stack[-1].children.append(Node("#", "#", html[at:]))
+        stack[-1].children.append(Node("#", html[at:]))
     return root
 
 
-def match_trees(a: Node, b: Node) -> tuple[int, int]:
-    """(size of the best order-preserving match, characters of equal text in it); 0 if the roots differ."""
-    if a.label != b.label:
-        return 0, 0
-    if a.children is None:
-        return (2, len(a.text)) if a.text == b.text else (1, 0)
-    above = [(0, 0)] * (len(b.children) + 1)
-    for left in a.children:
-        row = [(0, 0)]
-        for j, right in enumerate(b.children):
-            best = max(above[j + 1], row[j])
-            if left.label == right.label:
-                size, same = match_trees(left, right)
-                best = max(best, (above[j][0] + size, above[j][1] + same))
-            row.append(best)
-        above = row
-    return above[-1][0] + 1, above[-1][1]
-
-
 def text_length(node: Node) -> int:
     return len(node.text) if node.children is None else sum(map(text_length, node.children))
 
 
-def blocks(node: Node) -> list[str]:
-    """Texts of the blocks inside an element, in page order, without its asides."""
+def blocks(node: Node, path: str = "") -> list[tuple[str, str]]:
+    """(path, text) of the blocks inside an element at ``path``, in page order, without its asides.
+
+    A path names the block elements around a text.
+    """
     out, line = [], []
 
-    def visit(node: Node) -> None:
+    def visit(node: Node, path: str) -> None:
         if node.children is None:
             line.append(node.text)
         elif not node.aside:
@@ -120,69 +96,66 @@ def blocks(node: Node) -> list[str]:
                 line.append(" ")
             if node.tag in INLINE:
                 for child in node.children:
-                    visit(child)
+                    visit(child, path)
                 return
-            end_block()
+            end_block(path)
             for child in node.children:
-                visit(child)
-            end_block()
+                visit(child, f"{path}/{node.tag}")
+            end_block(f"{path}/{node.tag}")
 
-    def end_block() -> None:
+    def end_block(path: str) -> None:
         if text := " ".join(unescape("".join(line)).split()):
-            out.append(text)
+            out.append((path, text))
         line.clear()
 
-    visit(node)
-    end_block()
+    visit(node, path)
+    end_block(path)
     return out
 
 
-def regions(root: Node) -> list[tuple[str, Node]]:
-    """(path, element) of the parts of a page that may be its content.
+def regions(root: Node) -> list[list[Node]]:
+    """The parts of a page that may be its content, each with the elements around it, outermost first.
 
-    Articles and main elements if there are any; else the children of the innermost
-    element that holds everything but asides.
+    Articles and main elements if there are any; else the innermost element that holds
+    everything but asides.
     """
-    found: list[tuple[str, Node]] = []
+    found: list[list[Node]] = []
 
-    def search(node: Node, path: str) -> None:
-        for child in node.children:
+    def search(around: list[Node]) -> None:
+        for child in around[-1].children:
             if child.children is not None and not child.aside:
-                own = f"{path}/{child.label}"
                 if child.tag in ("article", "main"):
-                    found.append((own, child))
+                    found.append([*around, child])
                 else:
-                    search(child, own)
-
-    search(root, "")
-    path, node = "", root
-    while not found:
-        filled = [c for c in node.children if not c.aside and text_length(c)
+                    search([*around, child])
+
+    search([root])
+    if found:
+        return found
+    around = [root]
+    while True:
+        filled = [c for c in around[-1].children if not c.aside and text_length(c)
                   and (c.children is not None or c.text.strip())]
-        if len(filled) == 1 and filled[0].children:
-            path, node = f"{path}/{filled[0].label}", filled[0]
-        elif any(c.children is None or c.tag in INLINE or c.tag == "p" for c in filled):
-            return [(path, node)]
-        else:
-            return [(f"{path}/{c.label}", c) for c in filled]
-    return found
+        if len(filled) != 1 or not filled[0].children:
+            return [around]
+        around.append(filled[0])
 
 
-def _first(node: Node, tag: str) -> Node | None:
-    """The first element of a name inside another, in page order."""
-    for child in node.children or ():
-        if found := child if child.tag == tag else _first(child, tag):
-            return found
-    return None
+def main_blocks(html: str) -> list[tuple[str, str]]:
+    """(path, text) of the blocks in the innermost element that holds all regions with text."""
+    found = regions(parse(html))
+    filled = [around for around in found if blocks(around[-1])] if len(found) > 1 else found
+    if not filled:
+        return []
+    shared = [nodes[0] for nodes in zip(*filled, strict=False) if all(n is nodes[0] for n in nodes)]
+    return blocks(shared[-1], "".join(f"/{n.tag}" for n in shared[:-1] if n.tag not in INLINE))
 
 
 def text_below_heading(html: str) -> str:
-    """The text of a page's regions after their first h1; all of it if they have none."""
-    parts = [node for _, node in regions(parse(html))]
-    texts = [text for node in parts for text in blocks(node)]
-    heading = next(filter(None, (_first(node, "h1") for node in parts)), None)
-    title = blocks(heading) if heading else []
-    return "\n\n".join(texts[texts.index(title[0]) + 1:] if title and title[0] in texts else texts)
+    """The main text of a page after its first h1; all of it if there is none."""
+    found = main_blocks(html)
+    start = next((i + 1 for i, (path, _) in enumerate(found) if path.endswith("/h1")), 0)
+    return "\n\n".join(text for _, text in found[start:])
 
 
 def below_headings(pages: DataFrame) -> DataFrame:
@@ -190,67 +163,24 @@ def below_headings(pages: DataFrame) -> DataFrame:
 
     ``pages`` has page_id, url and html; other columns are ignored.
     """
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = pa.array([text_below_heading(h.as_py() or "") for h in batch.column("html")], pa.string())
-            yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), texts],
-                                             ["page_id", "url", "text"])
-
-    kind = pages.schema["page_id"].dataType.simpleString()
-    return pages.select("page_id", "url", "html").mapInArrow(read, f"page_id {kind}, url string, text string")
-
-
-@lru_cache(maxsize=64)
-def _regions_of(html: str) -> dict[str, Node]:
-    return dict(regions(parse(html)))
-
-
-def page_slots(html: str, first: str) -> list[dict]:
-    """Path, text and amount of varying text of each region, aligned with the host's first page."""
-    template, slots = _regions_of(first), {}
-    for path, node in regions(parse(html)):
-        other = template.get(path)
-        same = match_trees(node, other)[1] if other is not None and first != html else 0
-        slot = slots.setdefault(path, {"path": path, "text": [], "varying": 0})
-        slot["text"] += blocks(node)
-        slot["varying"] += text_length(node) - same
-    return [slot | {"text": "\n\n".join(slot["text"])} for slot in slots.values()]
+    return _read(pages, text_below_heading)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text): the main text of every page, its blocks joined by blank lines.
 
     ``pages`` has page_id, url and html; other columns are ignored.  The text of a null,
-    empty or text-free page is empty.  Pages with a null url share one template; a
-    repeated row comes back as often as it is given.
+    empty or text-free page is empty; a repeated row comes back as often as it is given.
     """
-    keyed = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"),
-                         host_of(F.col("url")).alias("host"))
-    firsts = saved(keyed.groupBy("host").agg(F.min_by("html", F.struct("page_id", "html")).alias("first")),
-                   "first-pages")
+    return _read(pages, lambda html: "\n\n".join(text for _, text in main_blocks(html)))
 
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _read(pages: DataFrame, text_of: Callable[[str], str]) -> DataFrame:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            html, first = batch.column("html"), batch.column("first")
-            slots = [page_slots(h.as_py(), f.as_py()) for h, f in zip(html, first, strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("page_id"), batch.column("url"), batch.column("host"),
-                 pa.array(slots, pa.list_(pa.struct(
-                     {"path": pa.string(), "text": pa.string(), "varying": pa.int64()})))],
-                ["page_id", "url", "host", "slots"])
+            texts = pa.array([text_of(h.as_py() or "") for h in batch.column("html")], pa.string())
+            yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), texts],
+                                             ["page_id", "url", "text"])
 
     kind = pages.schema["page_id"].dataType.simpleString()
-    aligned = saved(keyed.join(firsts, "host").mapInArrow(
-        align, f"page_id {kind}, url string, host string, "
-               "slots array<struct<path:string,text:string,varying:bigint>>"), "slots")
-    content = saved(
-        aligned.select("host", F.explode(F.transform("slots", lambda s: F.struct(
-            s["path"].alias("path"), s["varying"].alias("varying")))).alias("s"))
-        .groupBy("host", "s.path").agg(F.sum("s.varying").alias("varying"))
-        .groupBy("host").agg(F.max_by("path", F.struct("varying", "path")).alias("content")), "wrappers")
-    # A page without its host's slot gives its own region with the most varying text.
-    own = F.array_max(F.transform("slots", lambda s: F.struct(
-        (s["path"] == F.col("content")).alias("is_content"), s["varying"].alias("varying"),
-        s["text"].alias("text"))))
-    return aligned.join(content, "host", "left").select(
-        "page_id", "url", F.coalesce(own["text"], F.lit("")).alias("text"))
+    return pages.select("page_id", "url", "html").mapInArrow(read, f"page_id {kind}, url string, text string")

@@ -130,6 +130,17 @@ def test_main_text_without_boilerplate(spark):
     assert texts == {1: "T & x\n\nOne x\n\nTwo", 2: "T & y\n\nOne y\n\nTwo", 3: ""}
 
 
+@pytest.mark.parametrize(("html", "text"), [
+    ("<body><nav>Menu</nav><div><h1>Title</h1><div class=body><p>One<p>Two</div></div>", "Title|One|Two"),
+    ("<body><section id=a><p>One</section><section id=b><p>Two</section>", "One|Two"),
+    ("<body><nav>Menu</nav><div><article id=a>One</article><h2>More</h2><article id=b>Two</article></div>",
+     "One|More|Two"),
+])
+def test_every_part_of_the_content_is_kept(spark, html, text):
+    pages = spark.createDataFrame([(1, "http://a.b/1", html)], "page_id int, url string, html string")
+    assert extraction.extract_text(pages).first()["text"].split("\n\n") == text.split("|")
+
+
 def test_host_rules_and_reputation(spark):
     rows = [(i, f"http://bad.example.org/{i}", 0.0) for i in range(80)] + \
            [(100 + i, f"https://Good{i}.example.net/en/", 1.0) for i in range(80)] + [(999, None, None)]
