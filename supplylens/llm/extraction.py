@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 from html import unescape
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,6 +28,8 @@ CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr"
 SECTIONS = frozenset("article aside blockquote body div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr "
                      "main nav ol pre section table ul".split())
 ASIDE_TAGS = frozenset("nav footer aside form button select dialog menu head".split())
+# Never an aside by its class, id or role.
+NEVER_ASIDE = frozenset("html body main article".split())
 ASIDE_NAMES = frozenset("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments "
                         "cookie cookies footer menu nav navbar navigation newsletter notice popup promo "
                         "related share sidebar social sponsored subscribe".split())
@@ -42,9 +45,17 @@ class Node:
 
 
 def parse(html: str) -> Node:
-    """Tolerant element tree of a page; scripts, styles, comments and the title are left out."""
+    """Tolerant element tree of a page; scripts, styles, comments and the title are left out.
+
+    Elements are asides by their tag or by a listed class, id or role.  Such a name does
+    not count on elements around the content: around every article, main element and h1
+    of the page, or around all its text.
+    """
     root = Node("page", children=[])
     stack, at = [root], 0
+    named: set[Node] = set()
+    # For each article, main element and h1 outside of asides by tag: the named asides around it.
+    around: list[list[Node]] = []
     for match in _TOKEN.finditer(html):
         if match.start() > at:
             stack[-1].children.append(Node("#", html[at:match.start()]))
@@ -66,14 +77,24 @@ def parse(html: str) -> Node:
             if stack[depth].tag in SECTIONS:
                 break
         names = " ".join(a or b or c for a, b, c in _NAMES.findall(match[4])).lower() if "=" in match[4] else ""
-        aside = tag in ASIDE_TAGS or (tag == "header" and all(n.tag != "article" for n in stack)) \
-            or not ASIDE_NAMES.isdisjoint(re.split(r"[\s_-]+", names))
-        node = Node(tag, children=[], aside=aside)
+        aside = tag in ASIDE_TAGS or (tag == "header" and all(n.tag != "article" for n in stack))
+        by_name = not aside and tag not in NEVER_ASIDE and not ASIDE_NAMES.isdisjoint(names.split())
+        node = Node(tag, children=[], aside=aside or by_name)
+        if by_name:
+            named.add(node)
+        if tag in ("article", "main", "h1") and all(n in named for n in stack if n.aside):
+            around.append([n for n in stack if n.aside])
         stack[-1].children.append(node)
         if tag not in VOID and not match[4].endswith("/"):
             stack.append(node)
     if at < len(html):
         stack[-1].children.append(Node("#", html[at:]))
+    if around and all(around):
+        for node in chain(*around):
+            node.aside = False
+    if named and not blocks(root):
+        for node in named:
+            node.aside = False
     return root
 
 

@@ -135,6 +135,11 @@ def test_main_text_without_boilerplate(spark):
     ("<body><section id=a><p>One</section><section id=b><p>Two</section>", "One|Two"),
     ("<body><nav>Menu</nav><div><article id=a>One</article><h2>More</h2><article id=b>Two</article></div>",
      "One|More|Two"),
+    ("<body class='has-sidebar no-sidebar'><article class='post ad-free'>One</article></body>", "One"),
+    ("<body class=sidebar><article class=share>One<div class='x ad'>Buy</div></article></body>", "One"),
+    ("<body><div class=banner>Buy</div><div class=social><h1>Title</h1><p>One</div></body>", "Title|One"),
+    ("<body><div id=notice><p>One<p>Two</div></body>", "One|Two"),
+    ("<body><article>One</article><div class=related><article>Other</article></div></body>", "One"),
 ])
 def test_every_part_of_the_content_is_kept(spark, html, text):
     pages = spark.createDataFrame([(1, "http://a.b/1", html)], "page_id int, url string, html string")
