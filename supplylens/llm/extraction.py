@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe)\b.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^>]*>", re.I | re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
@@ -23,11 +23,11 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark "
                    "q s samp small span strike strong sub sup time tt u var wbr".split())
 # An opening tag of the key ends an open element of these names.
-CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
+CLOSES = {"p": {"p", "svg"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
           "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SECTIONS = frozenset("article aside blockquote body div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr "
                      "main nav ol pre section table ul".split())
-ASIDE_TAGS = frozenset("nav footer aside form button select dialog menu head".split())
+ASIDE_TAGS = frozenset("nav footer aside form button select dialog menu head svg".split())
 # Never an aside by its class, id or role.
 NEVER_ASIDE = frozenset("html body main article".split())
 ASIDE_NAMES = frozenset("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments "
@@ -74,7 +74,7 @@ def parse(html: str) -> Node:
             if stack[depth].tag in closed:
                 del stack[depth:]
                 break
-            if stack[depth].tag in SECTIONS:
+            if stack[depth].tag in SECTIONS or stack[depth].tag == "foreignobject":
                 break
         names = " ".join(a or b or c for a, b, c in _NAMES.findall(match[4])).lower() if "=" in match[4] else ""
         aside = tag in ASIDE_TAGS or (tag == "header" and all(n.tag != "article" for n in stack))

@@ -135,6 +135,10 @@ def test_main_text_without_boilerplate(spark):
     ("<body><section id=a><p>One</section><section id=b><p>Two</section>", "One|Two"),
     ("<body><nav>Menu</nav><div><article id=a>One</article><h2>More</h2><article id=b>Two</article></div>",
      "One|More|Two"),
+    ("<article>One<svg class=i viewBox='0 0 1 1' /> more<p>Two<svg><title>x</title><text>y</text></svg></article>",
+     "One more|Two"),
+    ("<article>One<svg-icon name=x></svg-icon><title-bar>Bar</title-bar><p>Two</article>", "One|Bar|Two"),
+    ("<article>One<svg><path d='M0'><p>Two</article><p>Three", "One|Two"),
     ("<body class='has-sidebar no-sidebar'><article class='post ad-free'>One</article></body>", "One"),
     ("<body class=sidebar><article class=share>One<div class='x ad'>Buy</div></article></body>", "One"),
     ("<body><div class=banner>Buy</div><div class=social><h1>Title</h1><p>One</div></body>", "Title|One"),
