@@ -1,18 +1,26 @@
-"""Extract the main text of web pages.
+"""Extract the main text of web pages by what the pages of a host have in common.
 
+Pages of one host share a template.  Their texts are aligned by the elements around
+them, and a text that stands in the same place on most pages of the host is template.
 The content of a page is the innermost element around all its articles, or around
-everything but menus and other asides.  A page gives the whole text of that element.
+everything but menus and other asides.  A page gives the whole text of that element
+without its template.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Collection, Iterator
+from hashlib import blake2b
 from html import unescape
 from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from supplylens.llm.hosts import host_of
+from supplylens.session import saved
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
@@ -162,14 +170,26 @@ def regions(root: Node) -> list[list[Node]]:
         around.append(filled[0])
 
 
-def main_blocks(html: str) -> list[tuple[str, str]]:
-    """(path, text) of the blocks in the innermost element that holds all regions with text."""
+def node_key(path: str, text: str) -> int:
+    """Hash of a text and its place; pages with the same key have the same text there."""
+    return int.from_bytes(blake2b(f"{path}\n{text}".encode(), digest_size=8).digest(), "little", signed=True)
+
+
+def main_blocks(html: str, template: Collection[int] = ()) -> list[tuple[str, str]]:
+    """(path, text) of the blocks in the innermost element that holds all regions with text.
+
+    Blocks whose :func:`node_key` is in ``template`` are left out and do not count as text.
+    """
+    def own(around: list[Node]) -> list[tuple[str, str]]:
+        path = "".join(f"/{n.tag}" for n in around[:-1] if n.tag not in INLINE)
+        return [b for b in blocks(around[-1], path) if not template or node_key(*b) not in template]
+
     found = regions(parse(html))
-    filled = [around for around in found if blocks(around[-1])] if len(found) > 1 else found
-    if not filled:
-        return []
-    shared = [nodes[0] for nodes in zip(*filled, strict=False) if all(n is nodes[0] for n in nodes)]
-    return blocks(shared[-1], "".join(f"/{n.tag}" for n in shared[:-1] if n.tag not in INLINE))
+    if len(found) == 1:
+        return own(found[0])
+    filled = [around for around in found if own(around)]
+    return own([nodes[0] for nodes in zip(*filled, strict=False) if all(n is nodes[0] for n in nodes)]) \
+        if filled else []
 
 
 def text_below_heading(html: str) -> str:
@@ -184,24 +204,58 @@ def below_headings(pages: DataFrame) -> DataFrame:
 
     ``pages`` has page_id, url and html; other columns are ignored.
     """
-    return _read(pages, text_below_heading)
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _with_text(batch, [text_below_heading(h.as_py() or "") for h in batch.column("html")])
+
+    return pages.select("page_id", "url", "html").mapInArrow(read, _text_schema(pages))
+
+
+def _with_text(batch: pa.RecordBatch, texts: list[str]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())],
+                                      ["page_id", "url", "text"])
+
+
+def _text_schema(pages: DataFrame) -> str:
+    return f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string, text string"
+
+
+def templates(pages: DataFrame, least: int = 3, share: float = 0.8) -> DataFrame:
+    """(host, template): keys of the texts that stand in one place on most pages of a host.
+
+    ``pages`` has host and html.  Pages with equal main texts count once, so that an article
+    is no template for having copies.  A text is template if it is on at least ``least``
+    pages and on this ``share`` of the host's pages.
+    """
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes = [sorted({node_key(*b) for b in main_blocks(h.as_py() or "")}) for h in batch.column("html")]
+            yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(nodes, pa.list_(pa.int64()))],
+                                             ["host", "nodes"])
+
+    distinct = saved(pages.select("host", "html").mapInArrow(read, "host string, nodes array<bigint>")
+                     .where(F.size("nodes") > 0).distinct(), "page-nodes")
+    hosts = saved(distinct.groupBy("host").agg(F.count(F.lit(1)).alias("pages")), "host-pages")
+    common = saved(distinct.select("host", F.explode("nodes").alias("node")).groupBy("host", "node")
+                   .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least), "common-nodes")
+    return common.join(hosts, "host").where(F.col("n") >= share * F.col("pages")) \
+        .groupBy("host").agg(F.collect_list("node").alias("template"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text): the main text of every page, its blocks joined by blank lines.
 
     ``pages`` has page_id, url and html; other columns are ignored.  The text of a null,
-    empty or text-free page is empty; a repeated row comes back as often as it is given.
+    empty or text-free page is empty.  Pages with a null url share one template; a
+    repeated row comes back as often as it is given.
     """
-    return _read(pages, lambda html: "\n\n".join(text for _, text in main_blocks(html)))
-
-
-def _read(pages: DataFrame, text_of: Callable[[str], str]) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = pa.array([text_of(h.as_py() or "") for h in batch.column("html")], pa.string())
-            yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), texts],
-                                             ["page_id", "url", "text"])
-
-    kind = pages.schema["page_id"].dataType.simpleString()
-    return pages.select("page_id", "url", "html").mapInArrow(read, f"page_id {kind}, url string, text string")
+            rows = zip(batch.column("html"), batch.column("template"), strict=True)
+            yield _with_text(batch, ["\n\n".join(text for _, text in main_blocks(
+                h.as_py() or "", frozenset(t.as_py() or ()))) for h, t in rows])
+
+    keyed = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
+    known = saved(templates(keyed), "templates")
+    return keyed.join(known, "host", "left").select("page_id", "url", "html", "template") \
+        .mapInArrow(read, _text_schema(pages))

@@ -150,6 +150,17 @@ def test_every_part_of_the_content_is_kept(spark, html, text):
     assert extraction.extract_text(pages).first()["text"].split("\n\n") == text.split("|")
 
 
+def test_text_on_every_page_of_a_host_is_template(spark):
+    # Pages made up for the test; the last host has copies of one page only.
+    page = "<body><article id=post-{0}><h1>T{0}</h1><p>Text {0}<p class=x>Get our letter!</article><article>About us</article>"
+    rows = [(i, f"http://a.b/{i}", page.format(i)) for i in range(5)] + \
+           [(10 + i, f"http://c.d/{i}", page.format(7)) for i in range(5)]
+    texts = {r["page_id"]: r["text"] for r in extraction.extract_text(
+        spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert texts == {i: f"T{i}\n\nText {i}" for i in range(5)} | \
+        {10 + i: "T7\n\nText 7\n\nGet our letter!\n\nAbout us" for i in range(5)}
+
+
 def test_host_rules_and_reputation(spark):
     rows = [(i, f"http://bad.example.org/{i}", 0.0) for i in range(80)] + \
            [(100 + i, f"https://Good{i}.example.net/en/", 1.0) for i in range(80)] + [(999, None, None)]
