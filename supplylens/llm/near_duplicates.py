@@ -168,7 +168,9 @@ def near_duplicate_links(documents: DataFrame) -> DataFrame:
     ``documents`` has doc_id and text; other columns are ignored.  Result:
     doc_id, text_key (hash of the text), group_id (least doc_id among the
     documents connected to it by equal or linked texts; a lone document has
-    its own), links (number of other texts that reach the threshold).  Texts
+    its own), links (number of other texts that reach the threshold), group_key
+    (least text_key of the group, which tells groups apart even if ids are
+    missing or used twice).  Texts
     without words, null ones included, link to nothing but their equals; a
     repeated row comes back as often as it is given.
     """
@@ -206,7 +208,8 @@ def near_duplicate_links(documents: DataFrame) -> DataFrame:
         .select("doc_id", "text_key", F.coalesce("label", "text_key").alias("label"),
                 F.coalesce("links", F.lit(0)).alias("links"))
     firsts = placed.groupBy("label").agg(F.min("doc_id").alias("group_id"))
-    return placed.join(firsts, "label").select("doc_id", "text_key", "group_id", "links")
+    return placed.join(firsts, "label").select("doc_id", "text_key", "group_id", "links",
+                                               F.col("label").alias("group_key"))
 
 
 def keep_one_per_group(documents: DataFrame) -> DataFrame:
@@ -216,7 +219,7 @@ def keep_one_per_group(documents: DataFrame) -> DataFrame:
     """
     found = near_duplicate_links(documents)
     kept = found.where(F.col("doc_id").eqNullSafe(F.col("group_id"))) \
-        .groupBy("group_id").agg(F.min("text_key").alias("__key")).withColumnRenamed("group_id", "__id")
+        .groupBy("group_key").agg(F.min("text_key").alias("__key"), F.min("group_id").alias("__id"))
     keyed = documents.withColumn("__text_key", F.xxhash64("text"))
     return keyed.join(kept, keyed["doc_id"].eqNullSafe(kept["__id"])
                       & (keyed["__text_key"] == kept["__key"]), "left_semi") \

@@ -41,6 +41,16 @@ def test_near_duplicates_share_a_group(documents):
     assert sorted(r["doc_id"] for r in kept.where("doc_id < 3").collect()) == [0]
 
 
+def test_unrelated_documents_survive_without_ids_of_their_own(spark):
+    texts = [f"{word} " * 8 for word in ("one", "two", "three", "four")]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (5, texts[2]), (5, texts[3]), (6, texts[3])]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = [tuple(r) for r in near_duplicates.keep_one_per_group(documents).collect()]
+    assert sorted(kept, key=lambda r: r[1]) == sorted([rows[0], rows[1], rows[3], rows[4]], key=lambda r: r[1])
+    groups = near_duplicates.near_duplicate_links(documents).select("group_key").distinct()
+    assert groups.count() == 4
+
+
 def test_short_and_long_benchmark_items_are_found(spark, documents):
     items = spark.createDataFrame(
         [(1, " ".join(f"WORD{i}" for i in range(20, 40))), (2, "A, b!"), (3, None), (4, "never seen")],
