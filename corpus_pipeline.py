@@ -6,7 +6,6 @@ Every stage reads what its predecessor wrote, so a failed run loses one stage at
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from supplylens.llm import decontamination, near_duplicates, packing, quality
 from supplylens.llm.jobs import read, tokenizer_path
@@ -30,9 +29,8 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every remaining document in a training sequence."""
-    pieces = packing.token_pieces(docs, tokenizer_path())
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    """Place the token ids of every remaining document in a training sequence."""
+    return packing.pack(packing.token_pieces(docs, tokenizer_path()))
 
 
 STAGES = [

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from supplylens.llm import chat, decontamination, extraction, fingerprints, hosts, near_duplicates, packing
 from supplylens.llm import quality, sharding
 from supplylens.llm.jobs import tokenizer_path
@@ -84,6 +85,13 @@ def test_packing_is_gapless_and_whole(documents):
     assert {r["crc"] for r in rows if r["doc_id"] == 5} == {zlib.crc32(b"\0" * 4)}
 
 
+def test_pipeline_ends_in_token_ids(spark, documents):
+    rows = corpus_pipeline.pack_sequences(spark, documents.where("doc_id in (4, 6)"), "").collect()
+    ids = {r["doc_id"]: np.frombuffer(r["ids"], "<u4").tolist() for r in rows}
+    exact = Tokenizer.from_file(tokenizer_path())
+    assert ids == {4: [0], 6: [*exact.encode("a b", add_special_tokens=False).ids, 0]}
+
+
 def test_plan_matches_best_fit_decreasing_one_by_one():
     sizes = np.random.default_rng(3).integers(1, 101, 700)
     rooms: list[int] = []
