@@ -116,8 +116,11 @@ def fit(buckets: np.ndarray, bounds: np.ndarray, grades: np.ndarray, epochs: int
 
 
 def graded(labels: DataFrame) -> DataFrame:
-    """(doc_id, grade) from quality and toxic flags; rows that lack either are left out."""
-    return labels.where("quality is not null and toxic is not null and doc_id is not null").select(
+    """(doc_id, grade) from quality and toxic flags.
+
+    A toxic document is harmful whatever its quality; other rows need both flags.
+    """
+    return labels.where("doc_id is not null and (toxic > 0 or (toxic is not null and quality is not null))").select(
         "doc_id", F.when(F.col("toxic") > 0, 0).when(F.col("quality") > 0, 2).otherwise(1).alias("grade"))
 
 

@@ -202,6 +202,12 @@ def test_pages_are_rated_by_the_whole_text_they_publish(spark):
     assert {r["page_id"]: r["good"] for r in rated} == {0: 1.0, 1: 0.0, 2: 0.0, 3: None, 4: None}
 
 
+def test_toxic_documents_are_graded_without_a_quality(spark):
+    labels = spark.createDataFrame([(1, None, 1), (2, None, 0), (3, 1, None), (4, 1, 0), (5, 0, 0), (None, None, 1)],
+                                   "doc_id int, quality int, toxic int")
+    assert {r["doc_id"]: r["grade"] for r in quality.graded(labels).collect()} == {1: 0, 4: 2, 5: 1}
+
+
 def test_quality_model_on_held_out_documents(spark, tables_large):
     documents = spark.read.parquet(f"{tables_large}/documents.parquet").select("doc_id", "text")
     grades = quality.graded(spark.read.parquet(f"{tables_large}/labels.parquet"))
