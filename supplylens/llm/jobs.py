@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplylens.llm import decontamination, extraction, hosts, lengths, near_duplicates, packing, quality, sharding
+from supplylens.llm import centroids, decontamination, extraction, hosts, lengths, near_duplicates, packing, phrases
+from supplylens.llm import quality, sharding, toxicity
 
 URL_RULES = (hosts.Rule("com/", "allow"), hosts.Rule("example.com/en/", "block"),
              hosts.Rule("www.example.com/en/", "allow"), hosts.Rule("net/es/", "block"),
@@ -75,3 +76,28 @@ def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         decontamination.contaminated(hits).alias("contaminated"))
+
+
+def mine_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest phrases of two to four words of every language."""
+    return phrases.collocations(read(spark, tables_dir, "documents"))
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's toxicity, learned from two thirds of the labels; the others are held out."""
+    documents = read(spark, tables_dir, "documents").select("doc_id", "text")
+    third = F.crc32(F.col("doc_id").cast("string")) % 3
+    model = toxicity.train(documents, read(spark, tables_dir, "labels").where(third != 1))
+    return toxicity.score_documents(documents, model).select(
+        "doc_id", F.coalesce(third == 1, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= toxicity.TOXIC_AT).cast("int").alias("predicted"))
+
+
+def cluster_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable embedding's cluster, with how tight it and the whole clustering are."""
+    found = centroids.cluster_vectors(read(spark, tables_dir, "embeddings"))
+    # One row per cluster, of which there are forty at most.
+    clusters = found.centroids.withColumn(
+        "centroid_sha256", F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256))
+    return found.members.join(F.broadcast(clusters), "cluster") \
+        .select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
