@@ -21,7 +21,8 @@ class ChatTemplate:
     """Marks around a turn, the roles trained on and the allowed order of roles.
 
     ``moves`` maps (state, role) to the next state, from ``start``; a conversation is
-    valid if it ends in one of ``final``.  Marks must begin with ``control``.
+    valid if it ends in one of ``final``.  Marks must begin with ``control``, but ``after_role``, which must not
+    be empty, may be any text.
     """
 
     open_turn: str = "<|im_start|>"
@@ -67,8 +68,10 @@ def format_conversations(turns: DataFrame, template: ChatTemplate | None = None)
         return F.struct(text.alias("text"), (loss if isinstance(loss, Column) else F.lit(loss)).alias("loss"))
 
     def segments(turn: Column) -> Column:
-        # A line break inside a role would end it, so it is escaped as well.
-        role = F.replace(_escape(turn["role"], template), F.lit("\n"), F.lit("\\\n"))
+        # The first sign of what ends a role is escaped in it as well.
+        role = _escape(turn["role"], template)
+        if not template.after_role.startswith(template.control[0]):
+            role = F.replace(role, F.lit(template.after_role[0]), F.lit("\\" + template.after_role[0]))
         head = F.concat(F.lit(template.open_turn), role, F.lit(template.after_role))
         return F.array(segment(head, False),
                        segment(_escape(turn["text"], template), turn["role"].isin(*template.trained)),
@@ -92,7 +95,8 @@ def trained_text(segments: Column) -> Column:
 def read_back(text: Column, template: ChatTemplate | None = None) -> Column:
     """The turns, as an array of (role, text), that :func:`formatted_text` was made from."""
     template = template or ChatTemplate()
-    role = r"(?s)\A((?:[^\\\n]|\\.)*+)\n"
+    end = rf"\Q{template.after_role}\E"
+    role = rf"(?s)\A((?:\\.|(?!{end})[^\\])*+){end}"
     parts = F.slice(F.split(text, rf"\Q{template.open_turn}\E"), F.lit(2), F.length(text) + 1)
     return F.transform(parts, lambda part: F.struct(
         _unescape(F.regexp_extract(part, role, 1)).alias("role"),

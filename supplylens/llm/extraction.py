@@ -4,16 +4,18 @@ Pages of one host share a template.  Their texts are aligned by the elements aro
 them, and a text that stands in the same place on most pages of the host is template.
 The content of a page is the innermost element around all its articles, or around
 everything but menus and other asides.  A page gives the whole text of that element
-without its template.
+without the boxes in it that hold nothing but template.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Collection, Iterator
 from hashlib import blake2b
 from html import unescape
 from itertools import chain
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,9 +24,11 @@ from pyspark.sql import functions as F
 from supplylens.llm.hosts import host_of
 from supplylens.session import saved
 
+# The value of an attribute ends at its closing quote; without one, as without an opening one, at white space or ">".
+_VALUE = r"""=\s*(?:"[^"]*"|'[^']*'|[^\s>]*)"""
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^>]*>", re.I | re.S)
+    rf"|<(/?)([a-z][^\s/>]*)((?:[^>=]+|{_VALUE})*+)>|<[!?][^>]*>", re.I | re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -36,167 +40,214 @@ CLOSES = {"p": {"p", "svg"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"
 SECTIONS = frozenset("article aside blockquote body div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr "
                      "main nav ol pre section table ul".split())
 ASIDE_TAGS = frozenset("nav footer aside form button select dialog menu head svg".split())
-# Never an aside by its class, id or role.
-NEVER_ASIDE = frozenset("html body main article".split())
+# Only boxes are asides by a class, id or role; headings, paragraphs and tables are text whatever their names.
+BOXES = frozenset("div section ul ol dl span".split())
 ASIDE_NAMES = frozenset("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments "
                         "cookie cookies footer menu nav navbar navigation newsletter notice popup promo "
                         "related share sidebar social sponsored subscribe".split())
+# Names of several parts are named for the last one, "site-footer", or for what a box of this kind holds, "comment-list".
+_HOLDERS = frozenset("area bar block box container content list section widget widgets wrap wrapper".split())
+_NEGATIONS = frozenset("has no non not with without".split())
+
+
+def names_an_aside(name: str) -> bool:
+    """Whether a class, id or role says that a box is no content."""
+    parts = [p for p in re.split(r"[-_]+", name) if p]
+    while len(parts) > 1 and parts[-1] in _HOLDERS:
+        parts.pop()
+    return bool(parts) and parts[-1] in ASIDE_NAMES and _NEGATIONS.isdisjoint(parts)
 
 
 class Node:
-    """An element, or a piece of text if it has no ``children``."""
+    """An element, or a piece of text if it has no ``children``.
+
+    ``filled`` says whether there is text in it outside of asides.
+    """
 
-    __slots__ = ("tag", "text", "children", "aside")
+    __slots__ = ("tag", "text", "children", "aside", "parent", "filled")
 
-    def __init__(self, tag: str, text: str = "", children: list | None = None, aside: bool = False):
-        self.tag, self.text, self.children, self.aside = tag, text, children, aside
+    def __init__(self, tag: str, parent: Node | None, text: str | None = None, aside: bool = False):
+        self.tag, self.parent, self.text, self.aside, self.filled = tag, parent, text or "", aside, False
+        self.children: list[Node] | None = [] if text is None else None
+        if parent is not None:
+            parent.children.append(self)
+
+    def around(self) -> Iterator[Node]:
+        """The elements around this one, innermost first."""
+        node = self.parent
+        while node is not None:
+            yield node
+            node = node.parent
 
 
 def parse(html: str) -> Node:
     """Tolerant element tree of a page; scripts, styles, comments and the title are left out.
 
-    Elements are asides by their tag or by a listed class, id or role.  Such a name does
+    Elements are asides by their tag or, if they are boxes, by a class, id or role.  Such a name does
     not count on elements around the content: around every article, main element and h1
-    of the page, or around all its text.
+    of the page, or around all its text.  Elements may be nested to any depth.
     """
-    root = Node("page", children=[])
-    stack, at = [root], 0
+    root = Node("page", None)
+    nodes, here, at = [root], root, 0
+    is_open: Counter[str] = Counter()
+    open_asides: list[Node] = []
     named: set[Node] = set()
     # For each article, main element and h1 outside of asides by tag: the named asides around it.
-    around: list[list[Node]] = []
+    content: list[list[Node]] = []
     for match in _TOKEN.finditer(html):
         if match.start() > at:
-            stack[-1].children.append(Node("#", html[at:match.start()]))
+            nodes.append(Node("#", here, html[at:match.start()]))
         at = match.end()
         if not (tag := match[3]):
             continue
         tag = tag.lower()
+        ends = None
         if match[2]:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth].tag == tag:
-                    del stack[depth:]
+            if is_open[tag]:
+                ends = next(n for n in chain([here], here.around()) if n.tag == tag)
+        elif closed := CLOSES.get(tag, CLOSES["p"] if tag in SECTIONS else ()):
+            for node in chain([here], here.around()):
+                if node.tag in closed:
+                    ends = node
+                if ends or node.tag in SECTIONS or node.tag == "foreignobject":
                     break
+        while ends is not None and here is not ends.parent:
+            is_open[here.tag] -= 1
+            if here.aside:
+                open_asides.pop()
+            here = here.parent
+        if match[2]:
             continue
-        closed = CLOSES.get(tag, CLOSES["p"] if tag in SECTIONS else ())
-        for depth in range(len(stack) - 1, 0, -1):
-            if stack[depth].tag in closed:
-                del stack[depth:]
-                break
-            if stack[depth].tag in SECTIONS or stack[depth].tag == "foreignobject":
-                break
+        aside = tag in ASIDE_TAGS or (tag == "header" and all(n.tag != "article" for n in chain([here], here.around())))
         names = " ".join(a or b or c for a, b, c in _NAMES.findall(match[4])).lower() if "=" in match[4] else ""
-        aside = tag in ASIDE_TAGS or (tag == "header" and all(n.tag != "article" for n in stack))
-        by_name = not aside and tag not in NEVER_ASIDE and not ASIDE_NAMES.isdisjoint(names.split())
-        node = Node(tag, children=[], aside=aside or by_name)
+        by_name = not aside and tag in BOXES and any(map(names_an_aside, names.split()))
+        node = Node(tag, here, aside=aside or by_name)
+        nodes.append(node)
         if by_name:
             named.add(node)
-        if tag in ("article", "main", "h1") and all(n in named for n in stack if n.aside):
-            around.append([n for n in stack if n.aside])
-        stack[-1].children.append(node)
+        if tag in ("article", "main", "h1") and named.issuperset(open_asides):
+            content.append([*open_asides])
         if tag not in VOID and not match[4].endswith("/"):
-            stack.append(node)
+            here = node
+            is_open[tag] += 1
+            if node.aside:
+                open_asides.append(node)
     if at < len(html):
-        stack[-1].children.append(Node("#", html[at:]))
-    if around and all(around):
-        for node in chain(*around):
+        nodes.append(Node("#", here, html[at:]))
+    if content and all(content):
+        for node in chain(*content):
             node.aside = False
-    if named and not blocks(root):
+    _mark_filled(nodes)
+    if named and not root.filled:
         for node in named:
             node.aside = False
+        _mark_filled(nodes)
     return root
 
 
-def text_length(node: Node) -> int:
-    return len(node.text) if node.children is None else sum(map(text_length, node.children))
+def _mark_filled(nodes: list[Node]) -> None:
+    """Set ``filled`` from the innermost elements outwards; ``nodes`` has parents before their children."""
+    for node in reversed(nodes):
+        if node.children is None:
+            node.filled = not node.text.isspace()
+        if node.filled and not node.aside and node.parent is not None:
+            node.parent.filled = True
 
 
-def blocks(node: Node, path: str = "") -> list[tuple[str, str]]:
-    """(path, text) of the blocks inside an element at ``path``, in page order, without its asides.
+def blocks(element: Node, template: Collection[int] = ()) -> list[tuple[int, str, str]]:
+    """(place, tag, text) of the blocks inside an element, in page order, without its asides.
 
-    A path names the block elements around a text.
+    The place is a hash of the block elements around a text, the tag that of the innermost one.  Boxes inside the element are
+    left out if every text in them is in ``template`` (see :func:`node_key`); a heading or
+    paragraph that many pages share stays if its surroundings vary.
     """
-    out, line = [], []
+    place = 0
+    for node in reversed([*element.around()]):
+        place = place if node.tag in INLINE else crc32(node.tag.encode(), place)
+    out: list[tuple[int, str, str]] = []
+    line: list[str] = []
+    varying = 0
+
+    def end_block(place: int, tag: str) -> None:
+        nonlocal varying
+        if text := " ".join(unescape("".join(line)).split()):
+            out.append((place, tag, text))
+            varying += not template or node_key(place, text) not in template
+        line.clear()
 
-    def visit(node: Node, path: str) -> None:
-        if node.children is None:
+    # Elements to enter, or to leave if it is known how many blocks and varying blocks came before them.
+    todo: list[tuple[Node, int, str, tuple[int, int] | None]] = [(element, place, "", None)]
+    while todo:
+        node, place, tag, before = todo.pop()
+        if before is not None:
+            end_block(place, tag)
+            if node is not element and node.tag in ("div", "section") and varying == before[1]:
+                del out[before[0]:]
+        elif node.children is None:
             line.append(node.text)
         elif not node.aside:
             if node.tag == "br":
                 line.append(" ")
-            if node.tag in INLINE:
-                for child in node.children:
-                    visit(child, path)
-                return
-            end_block(path)
-            for child in node.children:
-                visit(child, f"{path}/{node.tag}")
-            end_block(f"{path}/{node.tag}")
-
-    def end_block(path: str) -> None:
-        if text := " ".join(unescape("".join(line)).split()):
-            out.append((path, text))
-        line.clear()
-
-    visit(node, path)
-    end_block(path)
+            if node.tag not in INLINE:
+                end_block(place, tag)
+                place, tag = crc32(node.tag.encode(), place), node.tag
+                todo.append((node, place, tag, (len(out), varying)))
+            todo.extend((child, place, tag, None) for child in reversed(node.children))
+    end_block(place, tag)
     return out
 
 
-def regions(root: Node) -> list[list[Node]]:
-    """The parts of a page that may be its content, each with the elements around it, outermost first.
+def regions(root: Node) -> list[Node]:
+    """The elements that may be a page's content.
 
     Articles and main elements if there are any; else the innermost element that holds
     everything but asides.
     """
-    found: list[list[Node]] = []
-
-    def search(around: list[Node]) -> None:
-        for child in around[-1].children:
-            if child.children is not None and not child.aside:
-                if child.tag in ("article", "main"):
-                    found.append([*around, child])
-                else:
-                    search([*around, child])
-
-    search([root])
+    found, todo = [], [root]
+    while todo:
+        node = todo.pop()
+        if node.tag in ("article", "main"):
+            found.append(node)
+        else:
+            todo.extend(c for c in reversed(node.children) if c.children is not None and not c.aside)
     if found:
         return found
-    around = [root]
+    node = root
     while True:
-        filled = [c for c in around[-1].children if not c.aside and text_length(c)
-                  and (c.children is not None or c.text.strip())]
+        filled = [c for c in node.children if c.filled and not c.aside]
         if len(filled) != 1 or not filled[0].children:
-            return [around]
-        around.append(filled[0])
+            return [node]
+        node = filled[0]
 
 
-def node_key(path: str, text: str) -> int:
+def node_key(place: int, text: str) -> int:
     """Hash of a text and its place; pages with the same key have the same text there."""
-    return int.from_bytes(blake2b(f"{path}\n{text}".encode(), digest_size=8).digest(), "little", signed=True)
+    return int.from_bytes(blake2b(f"{place}\n{text}".encode(), digest_size=8).digest(), "little", signed=True)
 
 
-def main_blocks(html: str, template: Collection[int] = ()) -> list[tuple[str, str]]:
-    """(path, text) of the blocks in the innermost element that holds all regions with text.
+def main_blocks(html: str, template: Collection[int] = ()) -> list[tuple[int, str, str]]:
+    """The :func:`blocks` of the innermost element around all regions that have text of their own.
 
-    Blocks whose :func:`node_key` is in ``template`` are left out and do not count as text.
+    Texts whose :func:`node_key` is in ``template`` are not a region's own.
     """
-    def own(around: list[Node]) -> list[tuple[str, str]]:
-        path = "".join(f"/{n.tag}" for n in around[:-1] if n.tag not in INLINE)
-        return [b for b in blocks(around[-1], path) if not template or node_key(*b) not in template]
-
     found = regions(parse(html))
-    if len(found) == 1:
-        return own(found[0])
-    filled = [around for around in found if own(around)]
-    return own([nodes[0] for nodes in zip(*filled, strict=False) if all(n is nodes[0] for n in nodes)]) \
-        if filled else []
+    if len(found) > 1:
+        own = [r for r in found if any(node_key(place, text) not in template for place, _, text in blocks(r))]
+        found = own or found[:0]
+    if not found:
+        return []
+    content = found[0]
+    for region in found[1:]:
+        inside = {region, *region.around()}
+        content = next(n for n in chain([content], content.around()) if n in inside)
+    return blocks(content, template)
 
 
 def text_below_heading(html: str) -> str:
     """The main text of a page after its first h1; all of it if there is none."""
     found = main_blocks(html)
-    start = next((i + 1 for i, (path, _) in enumerate(found) if path.endswith("/h1")), 0)
-    return "\n\n".join(text for _, text in found[start:])
+    start = next((i + 1 for i, (_, tag, _) in enumerate(found) if tag == "h1"), 0)
+    return "\n\n".join(text for _, _, text in found[start:])
 
 
 def below_headings(pages: DataFrame) -> DataFrame:
@@ -229,7 +280,7 @@ def templates(pages: DataFrame, least: int = 3, share: float = 0.8) -> DataFrame
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes = [sorted({node_key(*b) for b in main_blocks(h.as_py() or "")}) for h in batch.column("html")]
+            nodes = [sorted({node_key(place, text) for place, _, text in main_blocks(h.as_py() or "")}) for h in batch.column("html")]
             yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(nodes, pa.list_(pa.int64()))],
                                              ["host", "nodes"])
 
@@ -252,7 +303,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = zip(batch.column("html"), batch.column("template"), strict=True)
-            yield _with_text(batch, ["\n\n".join(text for _, text in main_blocks(
+            yield _with_text(batch, ["\n\n".join(text for _, _, text in main_blocks(
                 h.as_py() or "", frozenset(t.as_py() or ()))) for h, t in rows])
 
     keyed = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from supplylens.session import saved
 
-# Registries that sell names below a second-level suffix.
+# Registries that sell names below a second-level suffix; jobs can be given a longer list.
 TWO_PART_SUFFIXES = ("ac.uk", "co.uk", "gov.uk", "org.uk", "com.au", "net.au", "org.au", "co.nz", "co.jp",
                      "co.kr", "co.in", "co.za", "com.br", "com.cn", "com.mx", "com.tr", "com.tw")
 
@@ -47,15 +47,15 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
-def suffix_of(host: Column) -> Column:
+def suffix_of(host: Column, two_part: Sequence[str] = TWO_PART_SUFFIXES) -> Column:
     last_two = F.substring_index(host, ".", -2)
-    return F.when(last_two.isin(*TWO_PART_SUFFIXES), last_two).otherwise(F.substring_index(host, ".", -1))
+    return F.when(last_two.isin(*two_part), last_two).otherwise(F.substring_index(host, ".", -1))
 
 
-def domain_of(host: Column) -> Column:
+def domain_of(host: Column, two_part: Sequence[str] = TWO_PART_SUFFIXES) -> Column:
     """The name that was registered: one label more than the suffix."""
     last_two = F.substring_index(host, ".", -2)
-    return F.when(last_two.isin(*TWO_PART_SUFFIXES), F.substring_index(host, ".", -3)).otherwise(last_two)
+    return F.when(last_two.isin(*two_part), F.substring_index(host, ".", -3)).otherwise(last_two)
 
 
 def _prior_weight(groups: DataFrame) -> float:
@@ -77,15 +77,17 @@ def _prior_weight(groups: DataFrame) -> float:
     return 1 / min(max(correlation, 1e-3), 0.999) - 1
 
 
-def reputations(pages: DataFrame, deviations: float = 1.645) -> DataFrame:
+def reputations(pages: DataFrame, deviations: float = 1.645,
+                two_part: Sequence[str] = TWO_PART_SUFFIXES) -> DataFrame:
     """One row per host: host, good_share (posterior mean) and good_at_most (upper bound).
 
     ``pages`` has host and good, which is 1.0 or 0.0 for a labelled page and null for
     others.  The bound lies ``deviations`` posterior standard deviations above the mean.
+    ``two_part`` lists the suffixes of two labels below which names are registered.
     """
     hosts = pages.groupBy("host").agg(F.count("good").alias("pages"),
                                       F.coalesce(F.sum("good"), F.lit(0.0)).alias("good_pages")) \
-        .withColumns({"suffix": suffix_of(F.col("host")), "domain": domain_of(F.col("host"))})
+        .withColumns({"suffix": suffix_of(F.col("host"), two_part), "domain": domain_of(F.col("host"), two_part)})
     hosts = saved(hosts, "host_counts")
     whole = hosts.agg(F.sum("pages").alias("n"), F.sum("good_pages").alias("good")).first()
     prior = F.lit((whole["good"] + 1) / (whole["n"] + 2) if whole["n"] else 1.0)
@@ -103,7 +105,8 @@ def reputations(pages: DataFrame, deviations: float = 1.645) -> DataFrame:
     return hosts.select("host", share.alias("good_share"), (share + deviations * spread).alias("good_at_most"))
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule], least_good: float = 0.5) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Sequence[Rule], least_good: float = 0.5,
+               two_part: Sequence[str] = TWO_PART_SUFFIXES) -> DataFrame:
     """One row per page: page_id, host, path, rule, verdict, good_share, good_at_most.
 
     ``pages`` has page_id, url and good (see :func:`reputations`); other columns are
@@ -118,7 +121,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], least_good: float = 0.5)
         fits = rule.fits(F.col("host"), F.col("path"))
         place, verdict = F.when(fits, rule.place).otherwise(place), F.when(fits, rule.verdict).otherwise(verdict)
     # Read from a table, hosts meet pages in a join of their own, which Spark splits for a host with many pages.
-    known = saved(reputations(placed), "host_reputations")
+    known = saved(reputations(placed, two_part=two_part), "host_reputations")
     by_host = F.when(F.col("good_at_most") < least_good, "block").otherwise("allow")
     return placed.join(known, "host").select(
         "page_id", "host", "path", place.alias("rule"), F.coalesce(verdict, by_host).alias("verdict"),
@@ -136,14 +139,15 @@ def page_outcomes(pages: DataFrame, documents: DataFrame, labels: DataFrame) ->
 
     ``pages`` has page_id, url and text, the page's text below its heading.  A page publishes
     a document if both texts are equal but for white space.  ``good`` is 1.0 if most of
-    those documents are of quality and not toxic, else 0.0, and null if none is labelled.
+    those documents are of quality and not toxic, else 0.0, and null if none is labelled.  A toxic
+    document needs no label of its quality.
     """
-    rated = labels.where("quality is not null and toxic is not null").select(
-        "doc_id", ((F.col("quality") > 0) & (F.col("toxic") == 0)).cast("double").alias("fine"))
+    rated = labels.where("toxic > 0 or (toxic is not null and quality is not null)").select(
+        "doc_id", (F.coalesce(F.col("quality") > 0, F.lit(False)) & (F.col("toxic") == 0)).cast("double").alias("fine"))
     # Read from a table, ratings meet pages in a join that Spark splits for a text on many pages.
     ratings = saved(documents.select("doc_id", _text_key(F.col("text")).alias("text_key"))
                     .where("text_key is not null").join(rated, "doc_id")
-                    .groupBy("text_key").agg(F.round(F.avg("fine")).alias("good")), "text_ratings")
+                    .groupBy("text_key").agg((F.avg("fine") > 0.5).cast("double").alias("good")), "text_ratings")
     keyed = pages.select("page_id", "url", _text_key(F.col("text")).alias("text_key"))
     # Written once, as reputations and verdicts both read it.
     return saved(keyed.join(ratings, "text_key", "left").select("page_id", "url", "good"), "page_outcomes")

@@ -26,7 +26,6 @@ from supplylens.session import saved
 
 SEQUENCE_LENGTH = 2048
 END_OF_DOCUMENT = 0
-_RANKS = 1 << 50
 
 
 class OpenSequences:
@@ -147,31 +146,35 @@ def _ranked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             seen[size] += n
         yield pa.RecordBatch.from_arrays(
             [*batch.columns, pa.array(np.full(len(sizes), task, np.int32)), pa.array(rank)],
-            [*batch.schema.names, "pack_task", "pack_rank"])
+            [*batch.schema.names, "__task", "__rank"])
 
 
 def pack(pieces: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
     """Add sequence_id and offset to pieces whose ``length`` is 1 to ``length``.
 
-    Sequences are numbered from 0 and filled without gaps; all other columns are kept.
+    Sequences are numbered from 0 and filled without gaps.  All columns are kept, but ones named
+    sequence_id or offset give way to the result's.
     """
+    pieces = pieces.drop("sequence_id", "offset")
     columns = [f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema]
-    ranked = saved(pieces.mapInArrow(_ranked, ", ".join([*columns, "pack_task int", "pack_rank bigint"])),
+    ranked = saved(pieces.mapInArrow(_ranked, ", ".join([*columns, "__task int", "__rank bigint"])),
                    "pieces")
-    counts = ranked.groupBy("length", "pack_task").agg(F.count(F.lit(1)).alias("n"))
+    counts = ranked.groupBy("length", "__task").agg(F.count(F.lit(1)).alias("n"))
     totals = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     plan = ranked.sparkSession.sparkContext.broadcast(plan_packing(totals, length))
-    earlier = Window.partitionBy("length").orderBy("pack_task").rowsBetween(Window.unboundedPreceding, -1)
-    before = counts.select("length", "pack_task", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    placed = ranked.join(before, ["length", "pack_task"]) \
-        .select(*pieces.columns, (F.col("before") + F.col("pack_rank")).alias("pack_rank"))
+    # Lengths and ranks make one sorted key; no rank reaches the step from one length to the next.
+    step = max(totals.values(), default=0) + 1
+    earlier = Window.partitionBy("length").orderBy("__task").rowsBetween(Window.unboundedPreceding, -1)
+    before = counts.select("length", "__task", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    placed = ranked.join(before, ["length", "__task"]) \
+        .select(*pieces.columns, (F.col("before") + F.col("__rank")).alias("__rank"))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes, ranks, first, each, offset = np.ascontiguousarray(
             plan.value[np.lexsort((plan.value[:, 1], plan.value[:, 0]))].T)
         for batch in batches:
-            size, rank = batch.column("length").to_numpy(), batch.column("pack_rank").to_numpy()
-            run = np.searchsorted(sizes * _RANKS + ranks, size * _RANKS + rank, side="right") - 1
+            size, rank = batch.column("length").to_numpy(), batch.column("__rank").to_numpy()
+            run = np.searchsorted(sizes * step + ranks, size * step + rank, side="right") - 1
             sequence, turn = np.divmod(rank - ranks[run], each[run])
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:-1], pa.array(first[run] + sequence), pa.array(offset[run] + turn * size)],

@@ -8,7 +8,7 @@ share what the labels teach about a word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +21,7 @@ from supplylens.llm import words as W
 BUCKETS = 1 << 18
 SAMPLE = 20_000
 KEEP_GRADE = 2
+ADDED = ("expected_grade", "keep_probability", "keep")
 _SPACE = np.isin(np.arange(256), list(b" \t\r\n"))
 _STEM = 5
 # The last buckets hold a text's shape: how often a word directly repeats the one
@@ -147,14 +148,15 @@ def train(documents: DataFrame, grades: DataFrame, sample: int = SAMPLE) -> Ordi
                rows.column("grade").to_numpy().astype(np.int64))
 
 
-def grade_documents(documents: DataFrame, model: OrdinalModel, least: float = 0.5) -> DataFrame:
+def grade_documents(documents: DataFrame, model: OrdinalModel, least: float = 0.5,
+                    added: Sequence[str] = ADDED) -> DataFrame:
     """The documents, all columns, with expected_grade, keep_probability and keep.
 
     keep_probability is that of the top grade, and ``keep`` says whether it
-    reaches ``least``.  A null text is graded as an empty one.
+    reaches ``least``.  A null text is graded as an empty one.  ``added`` names the new
+    columns; given ones of the same name give way to them.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    added = ["expected_grade", "keep_probability", "keep"]
     names = [c for c in documents.columns if c not in added]
 
     def grade(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,4 +169,10 @@ def grade_documents(documents: DataFrame, model: OrdinalModel, least: float = 0.
 
     columns = [f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema if f.name in names]
     return documents.select(*names).mapInArrow(
-        grade, ", ".join([*columns, "expected_grade double, keep_probability double, keep boolean"]))
+        grade, ", ".join([*columns, *[f"`{name}` {kind}" for name, kind in zip(added, ("double", "double", "boolean"), strict=True)]]))
+
+
+def keep_good_documents(documents: DataFrame, model: OrdinalModel) -> DataFrame:
+    """The documents that the model expects to be good, with the columns that they had."""
+    graded_documents = grade_documents(documents, model, added=["__grade", "__probability", "__keep"])
+    return graded_documents.where("__keep").select(*documents.columns)

@@ -54,6 +54,7 @@ def shuffle_into_shards(documents: DataFrame, shards: int = 24, seed: int = 11)
 
     Needs doc_id and text.  Every order of the corpus is equally likely over the choice
     of ``seed``.  Equal rows are interchangeable; null ids and texts are ordinary values.
+    Columns named shard or slot give way to the result's.
     The driver holds four blocks per shuffle partition and ``shards`` numbers for each.
     """
     spark = documents.sparkSession
@@ -82,4 +83,4 @@ def shuffle_into_shards(documents: DataFrame, shards: int = 24, seed: int = 11)
     place = F.row_number().over(
         Window.partitionBy("shard", "__cell").orderBy("__second", "doc_id", "__text"))
     return dealt.withColumn("__place", place).join(starts, ["shard", "__cell"]) \
-        .select(*documents.columns, "shard", (F.col("__start") + F.col("__place") - 1).alias("slot"))
+        .select(*[c for c in documents.columns if c not in ("shard", "slot")], "shard", (F.col("__start") + F.col("__place") - 1).alias("slot"))

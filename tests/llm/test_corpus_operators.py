@@ -162,23 +162,37 @@ def test_main_text_without_boilerplate(spark):
     ("<body><div class=banner>Buy</div><div class=social><h1>Title</h1><p>One</div></body>", "Title|One"),
     ("<body><div id=notice><p>One<p>Two</div></body>", "One|Two"),
     ("<body><article>One</article><div class=related><article>Other</article></div></body>", "One"),
+    ('<article>See <a href=http://x.com">this</a><p class="c>Two<p>Three</article>', "See this|Two|Three"),
+    ("<article>One<p class=notice>Two<table class=share><tr><td>Three</table><div class=cookie-notice>Ok?</div></article>",
+     "One|Two|Three"),
+    ("<body><div><h1>T</h1><p>One</div><div class=comment-list>Nice!</div><div id=site-footer>f</div></body>", "T|One"),
+    ("<div>" * 50_000 + "One<p>Two", "One|Two"),
 ])
 def test_every_part_of_the_content_is_kept(spark, html, text):
     pages = spark.createDataFrame([(1, "http://a.b/1", html)], "page_id int, url string, html string")
     assert extraction.extract_text(pages).first()["text"].split("\n\n") == text.split("|")
 
 
-def test_text_on_every_page_of_a_host_is_template(spark):
+def test_a_region_on_every_page_of_a_host_is_template(spark):
     # Pages made up for the test; the last host has copies of one page only.
     page = "<body><article id=post-{0}><h1>T{0}</h1><p>Text {0}<p class=x>Get our letter!</article><article>About us</article>"
     rows = [(i, f"http://a.b/{i}", page.format(i)) for i in range(5)] + \
            [(10 + i, f"http://c.d/{i}", page.format(7)) for i in range(5)]
     texts = {r["page_id"]: r["text"] for r in extraction.extract_text(
         spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
-    assert texts == {i: f"T{i}\n\nText {i}" for i in range(5)} | \
+    assert texts == {i: f"T{i}\n\nText {i}\n\nGet our letter!" for i in range(5)} | \
         {10 + i: "T7\n\nText 7\n\nGet our letter!\n\nAbout us" for i in range(5)}
 
 
+def test_headings_on_every_page_stay_in_the_article(spark):
+    # Made-up recipes: each has the same headings and the same box.
+    page = "<article><h1>Soup {0}</h1><h2>Ingredients</h2><p>{0} leeks</p><div><p>Rate us!</div><h2>Method</h2><p>Boil {0}</article>"
+    rows = [(i, f"http://a.b/{i}", page.format(i)) for i in range(5)]
+    texts = {r["page_id"]: r["text"] for r in extraction.extract_text(
+        spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert texts == {i: f"Soup {i}\n\nIngredients\n\n{i} leeks\n\nMethod\n\nBoil {i}" for i in range(5)}
+
+
 def test_host_rules_and_reputation(spark):
     rows = [(i, f"http://bad.example.org/{i}", 0.0) for i in range(80)] + \
            [(100 + i, f"https://Good{i}.example.net/en/", 1.0) for i in range(80)] + [(999, None, None)]
