@@ -15,7 +15,7 @@ from supplylens.session import saved
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality model does not expect to be good."""
     model = quality.train(docs, quality.graded(read(spark, sf_dir, "labels")))
-    return quality.grade_documents(docs, model).where("keep").select(*docs.columns)
+    return quality.keep_good_documents(docs, model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
