@@ -54,7 +54,7 @@ def section(err_type, prefixes=rules.SECTION_PREFIXES) -> Column:
 # optional fraction, optional offset.  The offset is dropped, never applied.
 _ISO_DATETIME = (r"^(\d{4}-\d{2}-\d{2}"
                  r"(?:[T ]\d{2}:\d{2}(?::\d{2}(?:[.,]\d+)?)?)?)"
-                 r"(?:Z|[+-]\d{2}(?::?\d{2})?)?$")
+                 r"(?:Z|[+-]\d{2}(?::?\d{2})?)?\z")
 
 
 def created_timestamp(created_at) -> Column:

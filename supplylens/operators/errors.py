@@ -287,23 +287,23 @@ def blank_repeats(df: DataFrame, keys: Sequence[str], protected: Sequence[str],
 KPI_KEYS = ["ParentType", "Manufacturer", "Date", "KPIType"]
 
 
+def with_kpi_keys(lines: DataFrame, parent_type: str, error_type: str) -> DataFrame:
+    """The countable ones of ``lines`` with their four KPI keys."""
+    keyed = lines.select(
+        *LINE_COLS, F.col(parent_type).alias("ParentType"), F.col(rules.MANUFACTURER).alias("Manufacturer"),
+        fx.error_date(rules.CREATED_AT).alias("Date"), F.col(error_type).alias("__et"))
+    keyed = keyed.where(F.col("__et").isNotNull() & F.col("ParentType").isNotNull()
+                        & F.col("Manufacturer").isNotNull() & F.col("Date").isNotNull())
+    return keyed.select(*LINE_COLS, "ParentType", "Manufacturer", "Date", fx.kpi_type("__et").alias("KPIType"))
+
+
 def kpi_lines(log: DataFrame) -> DataFrame:
     """One row per countable line with its four KPI keys.
 
     Copies of a line are identical.  A stream remembers lines by their key alone,
     which keeps its lasting state small.
     """
-    et = fx.error_type(rules.ERROR_MESSAGE)
-    keyed = log.select(
-        *LINE_COLS,
-        F.col(rules.TRACE_TYPE).alias("ParentType"),
-        F.col(rules.MANUFACTURER).alias("Manufacturer"),
-        fx.error_date(rules.CREATED_AT).alias("Date"),
-        et.alias("__et"))
-    keyed = keyed.where(F.col("__et").isNotNull() & F.col("ParentType").isNotNull()
-                        & F.col("Manufacturer").isNotNull() & F.col("Date").isNotNull())
-    lines = keyed.select(*LINE_COLS, "ParentType", "Manufacturer", "Date",
-                         fx.kpi_type("__et").alias("KPIType"))
+    lines = with_kpi_keys(log.withColumn("__et", fx.error_type(rules.ERROR_MESSAGE)), rules.TRACE_TYPE, "__et")
     return lines.dropDuplicates(LINE_COLS) if log.isStreaming else lines.distinct()
 
 

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from supplylens import rules
 from supplylens.operators import catalog as cat
-from supplylens.session import work_dir
+from supplylens.session import saved, work_dir
 from supplylens.sources import landed
+from supplylens.sources.ranges import records_in_folder
 from supplylens.sources.tables import read_table, table_path, write_new_version
 
 
@@ -139,6 +140,12 @@ def read_feed(files: DataFrame, kind: str) -> dict[str, DataFrame]:
     return written
 
 
+def read_feed_folder(spark: SparkSession, folder: str, kind: str) -> dict[str, DataFrame]:
+    """As :func:`read_feed`, for the files of a folder, each of which many tasks may share."""
+    found = saved(records_in_folder(spark, folder), "feed-records")
+    return write_refresh(landed.feed_of_records(found, kind), work_dir(spark, f"read_{kind}"), [])
+
+
 def refresh_catalog_from_files(spark, tables_dir):
     """List, route, decode and upsert the landed feed files, then merge them
     into the catalog; returns the new catalog version."""

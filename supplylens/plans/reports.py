@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplylens import rules
@@ -25,7 +25,8 @@ from supplylens.operators import errors as ops
 from supplylens.operators.ordering import number_within_groups
 from supplylens.session import saved, work_dir
 from supplylens.sources.delimited import write_delimited
-from supplylens.sources.exports import read_error_log
+from supplylens.sources.exports import log_of_records
+from supplylens.sources.ranges import records_in_folder
 
 EN_RENAMES = {rules.TRACE_TYPE: "ParentType", rules.TRACE_NUMBER: "ParentNumber",
               rules.TRACE_ID: "ParentId"}
@@ -56,9 +57,9 @@ def empty_columns(lines: DataFrame, candidates: list[str]) -> list[str]:
     return [c for c in candidates if counts[c] == 0]
 
 
-def _prepare(log: DataFrame, renames: dict[str, str]) -> tuple[DataFrame, list[str]]:
-    """Distinct, non-empty lines with ErrorType in place of the message and
-    all-null columns removed; returns (lines, dropped columns).
+def _prepare(log: DataFrame, renames: dict[str, str]) -> tuple[DataFrame, DataFrame]:
+    """Distinct, non-empty lines with ErrorType in place of the message, first
+    without the columns that are null in every line, then with all columns.
 
     ErrorType and the section are computed before the de-duplication, so
     the message regex runs once per row.  The lines are written to the
@@ -78,7 +79,7 @@ def _prepare(log: DataFrame, renames: dict[str, str]) -> tuple[DataFrame, list[s
     # lines does not change which columns are empty everywhere.
     candidates = [renames.get(c, c) for c in ops.data_columns(log) if c != rules.ERROR_MESSAGE]
     dropped = empty_columns(lines, candidates)
-    return lines.drop(*dropped), dropped
+    return lines.drop(*dropped), lines
 
 
 def missing_line_keys(lines: DataFrame, key: str) -> DataFrame:
@@ -97,7 +98,9 @@ def blank_traces(missing: DataFrame, lines: DataFrame, key: str, protected: list
 
 def quality_report_en(log: DataFrame) -> QualityReport:
     """English triage report: the daily KPI and three stamped, explained sections."""
-    lines, _ = _prepare(log, EN_RENAMES)
+    lines, whole = _prepare(log, EN_RENAMES)
+    # The written lines are distinct, so the KPI needs no second pass over the log.
+    counts = ops.kpi_counts(ops.with_kpi_keys(whole, "ParentType", "ErrorType"))
     lines = lines.withColumn("DataQualityType", fx.quality_type("ErrorType"))
 
     def stamp(df: DataFrame) -> DataFrame:
@@ -116,7 +119,7 @@ def quality_report_en(log: DataFrame) -> QualityReport:
     missing = blank_traces(sections["missing"], lines, "ParentId", ["ParentType", "TraceNumber", "TraceType"])
     missing = ops.with_entries(missing).withColumn("missing_links", ops.english_cells(F.col("__entries")))
     return QualityReport(logical=sections["logical"], perfect=sections["perfect"],
-                         missing=missing.drop("__entries", "ErrorType"), kpi=ops.error_kpi(log))
+                         missing=missing.drop("__entries", "ErrorType"), kpi=ops.number_kpi(counts))
 
 
 def quality_report_fr(log: DataFrame) -> QualityReport:
@@ -168,10 +171,15 @@ def export_reports(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     return report, ops.stamp_kpi(numbered, rules.LOG_FILE)
 
 
-def write_export_reports(files: DataFrame) -> DataFrame:
-    """Write the report and the KPI of every export among ``files`` as ``;`` text, one folder per export."""
-    spark = files.sparkSession
-    report, kpi = export_reports(saved(read_error_log(files), "error_exports"))
+def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The error log that the exports in a folder hold; many tasks may share a large file."""
+    return log_of_records(saved(records_in_folder(spark, folder), "export-records"))
+
+
+def write_export_reports(log: DataFrame) -> DataFrame:
+    """Write the report and the KPI of every export in ``log`` as ``;`` text, one folder per export."""
+    spark = log.sparkSession
+    report, kpi = export_reports(saved(log, "error_exports"))
     report = saved(report, "export_report_lines")
     out = work_dir(spark, "export_reports")
     for name, table, order in (("sections", report, [rules.LOG_FILE, "section", rules.LINE_NO]),

@@ -53,12 +53,13 @@ def write_report_sections(sections: dict[str, DataFrame], report_dir: str,
     """Write each report section as its own dataset under ``report_dir``.
 
     Sections are written in their line order (log_file, line_no) when they
-    carry it.  Returns section name -> path.
+    carry it: every part file holds a range of it, and their names follow it.
+    Returns section name -> path.
     """
     paths = {}
     for name, df in sections.items():
         path = f"{report_dir.rstrip('/')}/{name}"
-        ordered = df.sortWithinPartitions("log_file", "line_no") \
+        ordered = df.repartitionByRange("log_file", "line_no").sortWithinPartitions("log_file", "line_no") \
             if {"log_file", "line_no"} <= set(df.columns) else df
         if fmt == "csv":
             write_delimited(ordered, path)

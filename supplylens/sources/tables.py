@@ -16,12 +16,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
-    """Write a table as Parquet and return its path."""
-    df.write.mode(mode).parquet(path)
-    return path
-
-
 def write_new_version(df: DataFrame, path: str, source_paths: list[str]) -> DataFrame:
     """Write a new version of a table at ``path`` and read it back.
 

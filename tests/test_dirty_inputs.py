@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime
+import os
 
 from pyspark.sql import functions as F
 
 from supplylens.functions.errors import error_date
 from supplylens.operators.compliance import declared_refs, validate_declared_pages
 from supplylens.operators.graph import connected_components
+from supplylens.sources.delimited import write_report_sections
 
 
 def test_dates_alone_keep_their_day(spark):
@@ -35,3 +37,29 @@ def test_long_chains_and_stars_are_single_components(spark):
     labels = connected_components(chain.union(star))
     sizes = {r["label"]: r["count"] for r in labels.groupBy("label").count().collect()}
     assert sizes == {0: 3000, 5000: 2000}
+
+
+def test_only_text_counts_as_a_reference(spark):
+    # Made-up pages: numbers, objects and JSON inside a plain text are no references.
+    elements = ['{"ReferenceProduit": "A"}', '{"ReferenceProduit": 12}', '{"ReferenceProduit": {"x": "B"}}',
+                '{"ReferenceProduit": null}', "{}", "null", '"{\\"ReferenceProduit\\": \\"C\\"}"']
+    pages = spark.createDataFrame([(1, '{"numberOfElements": 7, "data": [' + ", ".join(elements) + "]}")],
+                                  "page_id int, payload string")
+    assert [tuple(r) for r in declared_refs(pages).collect()] == [("A", 1)]
+    page = validate_declared_pages(pages).first()
+    assert (page["parsed"], page["data_length"], page["null_refs"], page["consistent"]) == (True, 7, 4, True)
+
+
+def test_a_line_end_after_the_date_is_no_date(spark):
+    times = spark.createDataFrame([("2024-03-05",), ("2024-03-05\n",)], "t string")
+    assert [r[0] is None for r in times.select(error_date("t")).collect()] == [False, True]
+
+
+def test_report_sections_keep_the_order_of_lines(spark, tmp_path):
+    lines = spark.createDataFrame([(f"log{i % 7}", i) for i in range(500)], "log_file string, line_no bigint").repartition(8)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    path = write_report_sections({"logical": lines}, str(tmp_path), "csv")["logical"]
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    parts = sorted(p for p in os.listdir(path) if p.startswith("part-"))
+    rows = [tuple(line.split(";")) for p in parts for line in open(f"{path}/{p}").read().splitlines()[1:]]
+    assert len(parts) > 1 and [(f, int(n)) for f, n in rows] == sorted((f"log{i % 7}", i) for i in range(500))

@@ -105,9 +105,23 @@ def test_report_of_exports_in_a_folder(spark, tmp_path):
     assert (other.section, other.ParentId, other.links) == ("perfect", "T1", {})
     assert other.components == {"C.Other": 'a;\r\n"b"'}
     assert [(r.log_file, r.TraceNumber, r.Count) for r in kpi.collect()] == [("log été_1.csv", 1, 2)]
-    assert reports.write_export_reports(landed.files_in_folder(spark, str(tmp_path))).count() == 3
+    in_ranges = reports.read_export_folder(spark, str(tmp_path))
+    assert sorted(map(str, in_ranges.collect())) == sorted(map(str, log.collect()))
+    assert reports.write_export_reports(in_ranges).count() == 3
 
 
 def test_folder_without_exports_gives_no_lines(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("not an export\n")
     assert exports.read_error_log(landed.files_in_folder(spark, str(tmp_path))).count() == 0
+
+
+@pytest.mark.parametrize("kind", ["fournisseur", "produit"])
+def test_feeds_in_a_folder_equal_those_held_in_rows(spark, tables_medium, tmp_path, kind):
+    for file in stored_files(tables_medium, "feed_files"):
+        (tmp_path / file["file_name"]).write_bytes(file["content"])
+    held = catalog.read_feed(spark.read.parquet(f"{tables_medium}/feed_files.parquet"), kind)
+    found = catalog.read_feed_folder(spark, str(tmp_path), kind)
+    for name in ("lines", "file_rejects"):
+        drop = "file_modified" if name == "lines" else "none"
+        rows = [sorted(map(str, t[name].drop(drop).collect())) for t in (held, found)]
+        assert rows[0] == rows[1]
