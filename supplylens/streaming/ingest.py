@@ -8,21 +8,27 @@ checkpoint.  Each micro-batch:
    feeds or do not decode go to ``file_rejects``, lines without a
    reference to ``line_rejects`` - one bad file never stops the others;
 2. keeps the last line per (kind, reference) of the batch and appends it
-   to the ``base_<kind>`` and ``staging_<kind>`` update logs, partitioned
-   by batch id;
-3. optionally (``merge=True``) merges into the catalog once both staging
-   sides hold rows since the last merge, then records the merge, which
-   empties both staging tables, and waits for the next pair.
+   to the ``base_<kind>`` update log, partitioned by batch id;
+3. optionally (``merge=True``) merges into the catalog once both kinds have lines since
+   the last merge.  The lines since then are the staging tables, so recording a
+   merge empties both.  A merge appends only the catalog rows that it changes.
 
 Every output is an update log keyed by batch id and written with dynamic
 partition overwrite: a replayed batch rewrites exactly its own partition.
 The base table is the last line per reference over the whole log, which is
 associative, so any batching - and any restart - gives the same tables as
 one uninterrupted run.
+
+Every so many batches a log is compacted: what it says so far is written as one
+table, a run, and readers take that run and the batches after it.  A run
+counts once it is listed, which happens after it is whole; a compaction that
+stops halfway changes nothing.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,15 +36,16 @@ from pyspark.sql import functions as F
 from supplylens import rules
 from supplylens.operators import catalog as cat
 from supplylens.plans.catalog import feeds_from_files, release
+from supplylens.session import saved
 from supplylens.sources.landed import as_landed
 
 KINDS = ("fournisseur", "produit")
 
 
-def _write_batch(df: DataFrame, batch_id: int, path: str) -> None:
-    (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+def _write_batch(df: DataFrame, batch_id: int, path: str, column: str = "batch_id") -> None:
+    (df.withColumn(column, F.lit(batch_id).cast("bigint"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
+     .partitionBy(column).parquet(path))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -52,16 +59,37 @@ def _exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
+def _since(spark: SparkSession, path: str, column: str, batch_id: int) -> DataFrame | None:
+    """The part of an update log after a batch; None if nothing was ever written."""
+    return spark.read.parquet(path).where(F.col(column) > batch_id) if _exists(spark, path) else None
+
+
+def _latest_run(spark: SparkSession, out_dir: str, name: str) -> tuple[int, DataFrame | None]:
+    """(last batch in it, rows) of the latest compacted table of a log; (-1, None) without one."""
+    listed = f"{out_dir}/runs/{name}"
+    if not _exists(spark, listed):
+        return -1, None
+    latest = spark.read.parquet(listed).agg(F.max(F.struct("batch_id", "path"))).first()[0]
+    return latest["batch_id"], spark.read.parquet(latest["path"])
+
+
+def _add_run(table: DataFrame, batch_id: int, out_dir: str, name: str, key: str) -> None:
+    """Write what a log says up to a batch as one table in the order of ``key``, then list it."""
+    path = f"{out_dir}/runs/{name}-tables/{batch_id}-{uuid.uuid4().hex}"
+    table.repartitionByRange(key).sortWithinPartitions(key).write.parquet(path)
+    table.sparkSession.createDataFrame([(batch_id, path)], "batch_id bigint, path string") \
+        .write.mode("append").parquet(f"{out_dir}/runs/{name}")
+
+
 def base_table(spark: SparkSession, out_dir: str, kind: str, since_batch: int | None = None) -> DataFrame | None:
     """Last line per reference over a kind's update log (optionally after a batch)."""
-    path = f"{out_dir.rstrip('/')}/base_{kind}" if since_batch is None \
-        else f"{out_dir.rstrip('/')}/staging_{kind}"
-    if not _exists(spark, path):
+    out = out_dir.rstrip("/")
+    upto, run = _latest_run(spark, out, f"base_{kind}") if since_batch is None else (since_batch, None)
+    log = _since(spark, f"{out}/base_{kind}", "batch_id", upto)
+    if log is None:
         return None
-    log = spark.read.parquet(path)
-    if since_batch is not None:
-        log = log.where(F.col("batch_id") > since_batch)
-    return cat.stage_last_lines(log.drop("batch_id"))
+    lines = log.drop("batch_id")
+    return cat.stage_last_lines(lines if run is None else run.unionByName(lines))
 
 
 def last_merge(spark: SparkSession, out_dir: str) -> int:
@@ -74,11 +102,33 @@ def last_merge(spark: SparkSession, out_dir: str) -> int:
 
 
 def current_catalog(spark: SparkSession, out_dir: str, initial: DataFrame) -> DataFrame:
-    """The catalog after the last merge, or ``initial`` before any merge."""
-    merged = last_merge(spark, out_dir)
+    """The catalog after the last merge, or ``initial`` before any merge.
+
+    Rows that merges changed come from the log of changes, the last change first; all others stay where
+    they are.
+    """
+    out, merged = out_dir.rstrip("/"), last_merge(spark, out_dir)
     if merged < 0:
         return initial
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/catalog/merged_at={merged}")
+    upto, run = _latest_run(spark, out, "catalog")
+    columns, key = rules.CATALOG_COLUMNS, rules.CATALOG_KEY
+    base = (initial if run is None else run).select(*columns)
+    changes = _since(spark, f"{out}/catalog_changes", "merged_at", upto).where(F.col("merged_at") <= merged)
+    rest = [c for c in columns if c != key]
+    last = changes.groupBy(key).agg(F.max_by(F.struct(*rest), "merged_at").alias("__last")).select(key, "__last.*")
+    return base.join(last.select(key), key, "left_anti").unionByName(last).select(*columns)
+
+
+def compact(spark: SparkSession, out_dir: str, batch_id: int, initial_catalog: DataFrame | None = None) -> None:
+    """Write runs of both update logs, and of the catalog if merges have changed it, up to this batch."""
+    out = out_dir.rstrip("/")
+    for kind in KINDS:
+        table = base_table(spark, out, kind)
+        if table is not None:
+            _add_run(table, batch_id, out, f"base_{kind}", rules.REF)
+    merged = last_merge(spark, out)
+    if initial_catalog is not None and merged > _latest_run(spark, out, "catalog")[0]:
+        _add_run(current_catalog(spark, out, initial_catalog), merged, out, "catalog", rules.CATALOG_KEY)
 
 
 def ingest_batch(files: DataFrame, batch_id: int, out_dir: str) -> None:
@@ -94,7 +144,6 @@ def ingest_batch(files: DataFrame, batch_id: int, out_dir: str) -> None:
             F.lit(f"null {rules.REF}").alias("reason")))
         staged = cat.stage_last_lines(lines)
         _write_batch(staged, batch_id, f"{out}/base_{kind}")
-        _write_batch(staged, batch_id, f"{out}/staging_{kind}")
     _write_batch(rejects[0].unionByName(rejects[1]), batch_id, f"{out}/line_rejects")
     release(feeds)
 
@@ -105,27 +154,23 @@ def merge_if_paired(spark: SparkSession, batch_id: int, out_dir: str, initial_ca
     sides = {k: base_table(spark, out_dir, k, since_batch=since) for k in KINDS}
     if any(s is None or s.limit(1).count() == 0 for s in sides.values()):
         return False
-    joined = cat.join_supplier_product(sides["fournisseur"], sides["produit"])
-    new = cat.merge_keep_existing(current_catalog(spark, out_dir, initial_catalog), joined)
-    _write_catalog(new, batch_id, out_dir)
+    joined = saved(cat.join_supplier_product(sides["fournisseur"], sides["produit"]), "joined-staging")
+    touched = current_catalog(spark, out_dir, initial_catalog).join(
+        joined.select(rules.CATALOG_KEY), rules.CATALOG_KEY, "left_semi")
+    _write_batch(cat.merge_keep_existing(touched, joined), batch_id, f"{out_dir.rstrip('/')}/catalog_changes", "merged_at")
     spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("append") \
         .parquet(f"{out_dir.rstrip('/')}/merges")
     return True
 
 
-def _write_catalog(df: DataFrame, batch_id: int, out_dir: str) -> None:
-    (df.withColumn("merged_at", F.lit(batch_id).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("merged_at").parquet(f"{out_dir.rstrip('/')}/catalog"))
-
-
 def run_ingest(spark: SparkSession, source_dir: str, out_dir: str, file_glob: str = "*.parquet",
                max_files_per_trigger: int | None = None,
                merge: bool = False, initial_catalog: DataFrame | None = None,
-               raw_files: bool = False) -> None:
+               raw_files: bool = False, compact_every: int = 50) -> None:
     """Process every available landed file (``availableNow``), then stop.
 
-    ``source_dir`` holds tables of landed files or, with ``raw_files``, the files themselves.
+    ``source_dir`` holds tables of landed files or, with ``raw_files``, the files themselves.  The
+    logs are compacted after every ``compact_every`` batches.
     """
     reader = spark.readStream.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
@@ -142,6 +187,8 @@ def run_ingest(spark: SparkSession, source_dir: str, out_dir: str, file_glob: st
         ingest_batch(batch, batch_id, out_dir)
         if merge:
             merge_if_paired(spark, batch_id, out_dir, initial_catalog)
+        if (batch_id + 1) % compact_every == 0:
+            compact(spark, out_dir, batch_id, initial_catalog if merge else None)
 
     query = (files.writeStream.foreachBatch(process)
              .option("checkpointLocation", f"{out_dir.rstrip('/')}/checkpoint")
