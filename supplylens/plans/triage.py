@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from supplylens import rules
 from supplylens.operators import errors as ops
-from supplylens.operators import graph, monitoring
+from supplylens.operators import graph, history, monitoring
 from supplylens.plans import reports
 from supplylens.session import work_dir
 from supplylens.sources import delimited
@@ -196,3 +196,13 @@ def write_delimited(spark, tables_dir):
     out = work_dir(spark, "error_log_text")
     delimited.write_delimited(log, out)
     return delimited.read_delimited(spark, out, log.schema)
+
+
+def error_episodes(spark, tables_dir):
+    """When each trace's errors appeared, how long they stayed and whether they are resolved."""
+    return history.error_episodes(error_log(spark, tables_dir))
+
+
+def restate_kpi(spark, tables_dir):
+    """KPI rows that each export day adds or changes, to correct what was published before."""
+    return history.restate_kpi(error_log(spark, tables_dir))
