@@ -8,7 +8,6 @@ to a machine-local folder unless Spark runs in local mode (tests, notebooks).
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 

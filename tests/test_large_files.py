@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import csv
+import datetime
 import io
+import os
 
 import numpy as np
 import pytest
@@ -52,3 +54,13 @@ def test_records_of_a_file_held_whole(spark):
     files = spark.createDataFrame([(i, bytearray(t.encode())) for i, t in enumerate(texts)], "i int, content binary")
     found = files.select("i", F.transform(landed.records(landed.utf8_text(landed.unmarked("content"))), landed.cells).alias("r")).collect()
     assert {r["i"]: r["r"] for r in found} == {i: plain_records(t.removeprefix("﻿")) for i, t in enumerate(texts)}
+
+
+def test_files_of_a_day_are_picked_without_opening_others(spark, tmp_path):
+    midnight = datetime.datetime(2024, 6, 14, tzinfo=datetime.UTC).timestamp()
+    for name, seconds in {"before.csv": -0.5, "first.csv": 0, "last.csv": 86_399.5, "after.csv": 86_400, "late.csv": 1e6}.items():
+        (tmp_path / name).write_text("h")
+        os.utime(tmp_path / name, (midnight + seconds,) * 2)
+    found = landed.files_of_day(spark, str(tmp_path), datetime.date(2024, 6, 14))
+    assert {r["file_name"] for r in found.collect()} == {"first.csv", "last.csv"}
+    assert {os.path.basename(f) for f in found.inputFiles()} <= {"before.csv", "first.csv", "last.csv"}
