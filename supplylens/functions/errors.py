@@ -128,15 +128,10 @@ def entry_text(edge, detail) -> Column:
     return F.concat(_col(edge), F.lit(" ("), _col(detail), F.lit(")"))
 
 
-def explain_cell_en(cell, edge) -> Column:
-    """English sentences for one pivoted cell.
-
-    The cell is split at every comma; a part naming a lot becomes
-    ``<lot> <value> not found in <entity>``; other parts are dropped.
-    """
-    entity = edge_entity(edge)
+def named_lots(text) -> Column:
+    """Array of (name, value) of the lots that a text names, looked for between its commas."""
     # Each regex runs once per part; the choices below read struct fields.
-    parts = F.transform(F.split(_col(cell), ","), lambda p: F.struct(
+    parts = F.transform(F.split(_col(text), ","), lambda p: F.struct(
         F.regexp_extract(p, rules.LOT_NAME_PATTERNS[0], 1).alias("n1"),
         F.regexp_extract(p, rules.LOT_NAME_PATTERNS[1], 1).alias("n2"),
         F.regexp_extract(p, rules.LOT_VALUE_PATTERNS[0], 1).alias("v1"),
@@ -144,10 +139,19 @@ def explain_cell_en(cell, edge) -> Column:
     named = F.transform(parts, lambda x: F.struct(
         F.when(x["n1"] != "", x["n1"]).otherwise(x["n2"]).alias("name"),
         F.when(x["v1"] != "", x["v1"]).otherwise(x["v2"]).alias("value")))
-    kept = F.filter(named, lambda x: x["name"] != "")
+    return F.filter(named, lambda x: x["name"] != "")
+
+
+def explain_cell_en(cell, edge) -> Column:
+    """English sentences for one pivoted cell.
+
+    The cell is split at every comma; a part naming a lot becomes
+    ``<lot> <value> not found in <entity>``; other parts are dropped.
+    """
+    entity = edge_entity(edge)
     sentences = F.transform(
-        kept, lambda x: F.concat(x["name"], F.lit(" "), x["value"],
-                                 F.lit(" not found in "), entity))
+        named_lots(cell), lambda x: F.concat(x["name"], F.lit(" "), x["value"],
+                                             F.lit(" not found in "), entity))
     return F.array_join(sentences, rules.CELL_SEPARATOR)
 
 

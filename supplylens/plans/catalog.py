@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from supplylens import rules
 from supplylens.operators import catalog as cat
+from supplylens.operators import references
 from supplylens.session import saved, work_dir
 from supplylens.sources import landed
 from supplylens.sources.ranges import records_in_folder
@@ -86,6 +87,25 @@ def backfill_catalog(spark, tables_dir):
                              [table_path(tables_dir, "catalog")])
 
 
+def repair_references(spark, tables_dir):
+    """The refreshed catalog with products reunited that damaged references had split.
+
+    Adds ``spellings``, the number of reference texts that a product has in the tables.  The repaired
+    references are listed beside the catalog, as ``repairs``.
+    """
+    catalog, suppliers, products = (read_table(spark, tables_dir, t) for t in ("catalog", "supplier_feed", "product_feed"))
+    out, inputs = work_dir(spark, "repair_references"), [table_path(tables_dir, "catalog")]
+    spellings = saved(references.reference_spellings(catalog, [suppliers, products]), "spellings")
+    repairs = write_new_version(spellings.where(F.col("spelling") != F.col("reference")), f"{out}/repairs", inputs)
+    new = write_catalog_refresh(
+        references.reunite_products(catalog, spellings), references.with_reference(suppliers, repairs, rules.REF),
+        references.with_reference(products, repairs, rules.REF), out, inputs)["catalog"]
+    counts = spellings.select(F.col("reference").alias(rules.CATALOG_KEY), "spellings").distinct()
+    same = F.when(F.col(rules.REF).isNotNull(), F.col(rules.CATALOG_KEY)).alias(rules.REF)
+    return new.join(counts, rules.CATALOG_KEY).select(
+        *[same if c == rules.REF else c for c in rules.CATALOG_COLUMNS], "spellings")
+
+
 def feed_rejects(spark, tables_dir):
     return cat.feed_rejects({"fournisseur": read_table(spark, tables_dir, "supplier_feed"),
                              "produit": read_table(spark, tables_dir, "product_feed")})

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from supplylens.session import work_dir
 from supplylens.sources.tables import read_table
-from supplylens.streaming import ingest, kpi
+from supplylens.streaming import archive, ingest, kpi, progress
 
 
 def error_kpi_stream(spark, tables_dir, out_dir: str | None = None):
@@ -43,3 +43,17 @@ def merge_when_paired(spark, tables_dir, out_dir: str | None = None):
     ingest.run_ingest(spark, tables_dir, out, file_glob="landed_files.parquet",
                       merge=True, initial_catalog=initial)
     return ingest.current_catalog(spark, out, initial)
+
+
+def supplier_progress(spark, tables_dir, out_dir: str | None = None):
+    """Stream the declared-products pages; per supplier and day, what became declared and what is left."""
+    out = out_dir or work_dir(spark, "supplier_progress")
+    progress.run_progress(spark, tables_dir, out, read_table(spark, tables_dir, "catalog"), file_glob="declared_pages.parquet")
+    return progress.supplier_progress(spark, out)
+
+
+def archive_feed_files(spark, drop_dir: str, backup_dir: str | None = None, out_dir: str | None = None):
+    """Store the lines of the feed files in a drop folder and move the files away; one row per file."""
+    out = out_dir or work_dir(spark, "archive_feed_files")
+    archive.run_archive(spark, drop_dir, backup_dir or f"{out}/backup", out)
+    return archive.archived_files(spark, out)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from supplylens import rules
 from supplylens.operators import errors as ops
-from supplylens.operators import graph, history, monitoring
+from supplylens.operators import graph, history, monitoring, waiting
 from supplylens.plans import reports
 from supplylens.session import work_dir
 from supplylens.sources import delimited
@@ -134,6 +134,11 @@ def trace_lot_components(spark, tables_dir):
     return graph.trace_lot_components(error_log(spark, tables_dir))
 
 
+def blocking_traces(spark, tables_dir):
+    """Failed records that others wait for, to be repaired first."""
+    return waiting.blocking_traces(error_log(spark, tables_dir))
+
+
 def approx_distinct_traces(spark, tables_dir):
     return monitoring.approx_distinct_traces(error_log(spark, tables_dir))
 

@@ -27,9 +27,6 @@ stops halfway changes nothing.
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,55 +34,17 @@ from supplylens import rules
 from supplylens.operators import catalog as cat
 from supplylens.plans.catalog import feeds_from_files, release
 from supplylens.session import saved
-from supplylens.sources.landed import as_landed
+from supplylens.sources.landed import FILE_SCHEMA, as_landed
+from supplylens.streaming.logs import add_run, exists, latest_run, since, write_batch
 
 KINDS = ("fournisseur", "produit")
 
 
-def _write_batch(df: DataFrame, batch_id: int, path: str, column: str = "batch_id") -> None:
-    (df.withColumn(column, F.lit(batch_id).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(column).parquet(path))
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table was written at ``path``; any other failure to read it is an error."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return False
-        raise
-
-
-def _since(spark: SparkSession, path: str, column: str, batch_id: int) -> DataFrame | None:
-    """The part of an update log after a batch; None if nothing was ever written."""
-    return spark.read.parquet(path).where(F.col(column) > batch_id) if _exists(spark, path) else None
-
-
-def _latest_run(spark: SparkSession, out_dir: str, name: str) -> tuple[int, DataFrame | None]:
-    """(last batch in it, rows) of the latest compacted table of a log; (-1, None) without one."""
-    listed = f"{out_dir}/runs/{name}"
-    if not _exists(spark, listed):
-        return -1, None
-    latest = spark.read.parquet(listed).agg(F.max(F.struct("batch_id", "path"))).first()[0]
-    return latest["batch_id"], spark.read.parquet(latest["path"])
-
-
-def _add_run(table: DataFrame, batch_id: int, out_dir: str, name: str, key: str) -> None:
-    """Write what a log says up to a batch as one table in the order of ``key``, then list it."""
-    path = f"{out_dir}/runs/{name}-tables/{batch_id}-{uuid.uuid4().hex}"
-    table.repartitionByRange(key).sortWithinPartitions(key).write.parquet(path)
-    table.sparkSession.createDataFrame([(batch_id, path)], "batch_id bigint, path string") \
-        .write.mode("append").parquet(f"{out_dir}/runs/{name}")
-
-
 def base_table(spark: SparkSession, out_dir: str, kind: str, since_batch: int | None = None) -> DataFrame | None:
     """Last line per reference over a kind's update log (optionally after a batch)."""
     out = out_dir.rstrip("/")
-    upto, run = _latest_run(spark, out, f"base_{kind}") if since_batch is None else (since_batch, None)
-    log = _since(spark, f"{out}/base_{kind}", "batch_id", upto)
+    upto, run = latest_run(spark, out, f"base_{kind}") if since_batch is None else (since_batch, None)
+    log = since(spark, f"{out}/base_{kind}", "batch_id", upto)
     if log is None:
         return None
     lines = log.drop("batch_id")
@@ -95,7 +54,7 @@ def base_table(spark: SparkSession, out_dir: str, kind: str, since_batch: int |
 def last_merge(spark: SparkSession, out_dir: str) -> int:
     """Batch id of the last merge into the catalog (-1 if none yet)."""
     path = f"{out_dir.rstrip('/')}/merges"
-    if not _exists(spark, path):
+    if not exists(spark, path):
         return -1
     value = spark.read.parquet(path).agg(F.max("batch_id")).first()[0]
     return -1 if value is None else int(value)
@@ -110,10 +69,10 @@ def current_catalog(spark: SparkSession, out_dir: str, initial: DataFrame) -> Da
     out, merged = out_dir.rstrip("/"), last_merge(spark, out_dir)
     if merged < 0:
         return initial
-    upto, run = _latest_run(spark, out, "catalog")
+    upto, run = latest_run(spark, out, "catalog")
     columns, key = rules.CATALOG_COLUMNS, rules.CATALOG_KEY
     base = (initial if run is None else run).select(*columns)
-    changes = _since(spark, f"{out}/catalog_changes", "merged_at", upto).where(F.col("merged_at") <= merged)
+    changes = since(spark, f"{out}/catalog_changes", "merged_at", upto).where(F.col("merged_at") <= merged)
     rest = [c for c in columns if c != key]
     last = changes.groupBy(key).agg(F.max_by(F.struct(*rest), "merged_at").alias("__last")).select(key, "__last.*")
     return base.join(last.select(key), key, "left_anti").unionByName(last).select(*columns)
@@ -125,17 +84,17 @@ def compact(spark: SparkSession, out_dir: str, batch_id: int, initial_catalog: D
     for kind in KINDS:
         table = base_table(spark, out, kind)
         if table is not None:
-            _add_run(table, batch_id, out, f"base_{kind}", rules.REF)
+            add_run(table, batch_id, out, f"base_{kind}", rules.REF)
     merged = last_merge(spark, out)
-    if initial_catalog is not None and merged > _latest_run(spark, out, "catalog")[0]:
-        _add_run(current_catalog(spark, out, initial_catalog), merged, out, "catalog", rules.CATALOG_KEY)
+    if initial_catalog is not None and merged > latest_run(spark, out, "catalog")[0]:
+        add_run(current_catalog(spark, out, initial_catalog), merged, out, "catalog", rules.CATALOG_KEY)
 
 
 def ingest_batch(files: DataFrame, batch_id: int, out_dir: str) -> None:
     """Decode one batch of landed files and append it to the update logs."""
     out = out_dir.rstrip("/")
     feeds = feeds_from_files(files)
-    _write_batch(feeds["file_rejects"], batch_id, f"{out}/file_rejects")
+    write_batch(feeds["file_rejects"], batch_id, f"{out}/file_rejects")
     rejects = []
     for kind in KINDS:
         lines = feeds[kind]
@@ -143,21 +102,21 @@ def ingest_batch(files: DataFrame, batch_id: int, out_dir: str) -> None:
             F.lit(kind).alias("kind"), "source_file", "line_no",
             F.lit(f"null {rules.REF}").alias("reason")))
         staged = cat.stage_last_lines(lines)
-        _write_batch(staged, batch_id, f"{out}/base_{kind}")
-    _write_batch(rejects[0].unionByName(rejects[1]), batch_id, f"{out}/line_rejects")
+        write_batch(staged, batch_id, f"{out}/base_{kind}")
+    write_batch(rejects[0].unionByName(rejects[1]), batch_id, f"{out}/line_rejects")
     release(feeds)
 
 
 def merge_if_paired(spark: SparkSession, batch_id: int, out_dir: str, initial_catalog: DataFrame) -> bool:
     """Merge staging into the catalog when both sides hold rows; True if merged."""
-    since = last_merge(spark, out_dir)
-    sides = {k: base_table(spark, out_dir, k, since_batch=since) for k in KINDS}
+    merged = last_merge(spark, out_dir)
+    sides = {k: base_table(spark, out_dir, k, since_batch=merged) for k in KINDS}
     if any(s is None or s.limit(1).count() == 0 for s in sides.values()):
         return False
     joined = saved(cat.join_supplier_product(sides["fournisseur"], sides["produit"]), "joined-staging")
     touched = current_catalog(spark, out_dir, initial_catalog).join(
         joined.select(rules.CATALOG_KEY), rules.CATALOG_KEY, "left_semi")
-    _write_batch(cat.merge_keep_existing(touched, joined), batch_id, f"{out_dir.rstrip('/')}/catalog_changes", "merged_at")
+    write_batch(cat.merge_keep_existing(touched, joined), batch_id, f"{out_dir.rstrip('/')}/catalog_changes", "merged_at")
     spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("append") \
         .parquet(f"{out_dir.rstrip('/')}/merges")
     return True
@@ -176,7 +135,7 @@ def run_ingest(spark: SparkSession, source_dir: str, out_dir: str, file_glob: st
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if raw_files:
-        files = as_landed(reader.format("binaryFile").load(source_dir))
+        files = as_landed(reader.format("binaryFile").schema(FILE_SCHEMA).load(source_dir))
     else:
         schema = spark.read.option("pathGlobFilter", file_glob).parquet(source_dir).schema
         files = reader.schema(schema).parquet(source_dir)

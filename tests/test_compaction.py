@@ -9,7 +9,7 @@ import pytest
 
 from supplylens import rules
 from supplylens.operators import catalog as cat
-from supplylens.streaming import ingest
+from supplylens.streaming import ingest, logs
 
 FILES = "file_name string, modified timestamp_ntz, content binary"
 
@@ -51,7 +51,7 @@ def test_compacted_logs_give_the_same_tables(spark, tmp_path, initial, monkeypat
     changes = spark.read.parquet(f"{out[2]}/catalog_changes").groupBy("merged_at").count().collect()
     assert len(changes) == 6 and max(r["count"] for r in changes) <= 3
     # Readers need no batch before the last run.
-    assert ingest._latest_run(spark, out[2], "base_produit")[0] == 5
+    assert logs.latest_run(spark, out[2], "base_produit")[0] == 5
 
     def stop(*_):
         raise RuntimeError("stopped")
