@@ -1,21 +1,21 @@
 """Streaming jobs over a tables folder.
 
-Each job streams one stored table (a Parquet file in the folder, picked by
-its file name) with ``availableNow``, writes its state and outputs under a
-fresh work folder, and returns the resulting table.
+Each job streams one stored table (a Parquet file or a folder of them) with
+``availableNow``, writes its state and outputs under a fresh work folder, and
+returns the resulting table.
 """
 
 from __future__ import annotations
 
 from supplylens.session import work_dir
-from supplylens.sources.tables import read_table
+from supplylens.sources.tables import read_table, table_pattern
 from supplylens.streaming import archive, ingest, kpi, progress
 
 
 def error_kpi_stream(spark, tables_dir, out_dir: str | None = None):
     """The daily error KPI maintained incrementally from the error-log stream."""
     out = out_dir or work_dir(spark, "error_kpi_stream")
-    return kpi.run_error_kpi_stream(spark, tables_dir, out, file_glob="error_log.parquet")
+    return kpi.run_error_kpi_stream(spark, table_pattern(tables_dir, "error_log"), out, file_glob="*")
 
 
 def error_kpi_watermarked(spark, tables_dir, out_dir: str | None = None, lateness: str = "3 days"):
