@@ -21,8 +21,8 @@ def error_kpi_stream(spark, tables_dir, out_dir: str | None = None):
 def error_kpi_watermarked(spark, tables_dir, out_dir: str | None = None, lateness: str = "3 days"):
     """Daily KPI rows of days closed by the event-time watermark."""
     out = out_dir or work_dir(spark, "error_kpi_watermarked")
-    return kpi.run_error_kpi_watermarked(spark, tables_dir, out, lateness=lateness,
-                                         file_glob="error_log.parquet")
+    return kpi.run_error_kpi_watermarked(spark, table_pattern(tables_dir, "error_log"), out, lateness=lateness,
+                                         file_glob="*")
 
 
 def ingest_new_files(spark, tables_dir, out_dir: str | None = None):
