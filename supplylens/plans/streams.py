@@ -28,7 +28,7 @@ def error_kpi_watermarked(spark, tables_dir, out_dir: str | None = None, latenes
 def ingest_new_files(spark, tables_dir, out_dir: str | None = None):
     """Stream the landed files into per-kind base tables; one row per (kind, reference)."""
     out = out_dir or work_dir(spark, "ingest_new_files")
-    ingest.run_ingest(spark, tables_dir, out, file_glob="landed_files.parquet")
+    ingest.run_ingest(spark, table_pattern(tables_dir, "landed_files"), out, file_glob="*")
     return ingest.ingested_lines(spark, out)
 
 

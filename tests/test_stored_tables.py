@@ -43,7 +43,7 @@ def folders(spark, tmp_path):
     return both
 
 
-@pytest.mark.parametrize("job", [streams.error_kpi_stream, streams.error_kpi_watermarked], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [streams.error_kpi_stream, streams.error_kpi_watermarked, streams.ingest_new_files], ids=lambda job: job.__name__)
 def test_part_files_stream_like_a_single_file(spark, folders, job):
     single, parts = (sorted(map(str, job(spark, folder).collect())) for folder in folders)
     assert single and parts == single
