@@ -40,7 +40,7 @@ def merge_when_paired(spark, tables_dir, out_dir: str | None = None):
     """
     out = out_dir or work_dir(spark, "merge_when_paired")
     initial = read_table(spark, tables_dir, "catalog")
-    ingest.run_ingest(spark, tables_dir, out, file_glob="landed_files.parquet",
+    ingest.run_ingest(spark, table_pattern(tables_dir, "landed_files"), out, file_glob="*",
                       merge=True, initial_catalog=initial)
     return ingest.current_catalog(spark, out, initial)
 
