@@ -48,7 +48,8 @@ def merge_when_paired(spark, tables_dir, out_dir: str | None = None):
 def supplier_progress(spark, tables_dir, out_dir: str | None = None):
     """Stream the declared-products pages; per supplier and day, what became declared and what is left."""
     out = out_dir or work_dir(spark, "supplier_progress")
-    progress.run_progress(spark, tables_dir, out, read_table(spark, tables_dir, "catalog"), file_glob="declared_pages.parquet")
+    progress.run_progress(spark, table_pattern(tables_dir, "declared_pages"), out, read_table(spark, tables_dir, "catalog"),
+                          file_glob="*")
     return progress.supplier_progress(spark, out)
 
 

@@ -44,7 +44,7 @@ def folders(spark, tmp_path):
 
 
 @pytest.mark.parametrize("job", [streams.error_kpi_stream, streams.error_kpi_watermarked, streams.ingest_new_files,
-                                 streams.merge_when_paired], ids=lambda job: job.__name__)
+                                 streams.merge_when_paired, streams.supplier_progress], ids=lambda job: job.__name__)
 def test_part_files_stream_like_a_single_file(spark, folders, job):
     single, parts = (sorted(map(str, job(spark, folder).collect())) for folder in folders)
     assert single and parts == single
