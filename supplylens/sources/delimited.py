@@ -8,7 +8,8 @@ round trip is exact:
 * null is an empty unquoted cell, ``''`` is ``""``; on reading, only an
   unquoted empty cell becomes null (the reader's null marker is a NUL
   character, which is why a cell holding exactly one NUL is not supported);
-* quoted cells may span lines, so reading uses ``multiLine``.
+* quoted cells may span lines, so reading uses ``multiLine``, and one task reads a whole
+  file; files therefore hold a limited number of rows.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql.types import MapType, StructType
 WRITE_OPTIONS = {
     "sep": ";", "header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"',
     "emptyValue": '""', "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false", "lineSep": "\n",
+    "ignoreTrailingWhiteSpace": "false", "lineSep": "\n", "maxRecordsPerFile": "100000",
 }
 READ_OPTIONS = {
     "sep": ";", "header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"',

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from supplylens.sources import landed, ranges
+from supplylens.sources import delimited, landed, ranges
 
 # Cells made up to be hard to cut: stray and doubled quotes, separators and line ends inside quotes.
 CELLS = ["a", "", '5" pipe', '"x;y"', '"one\ntwo"', '"""', '"b""c"', '"q"tail"', "é", '"\r\n\r\n;"', '""', "﻿"]
@@ -64,3 +64,11 @@ def test_files_of_a_day_are_picked_without_opening_others(spark, tmp_path):
     found = landed.files_of_day(spark, str(tmp_path), datetime.date(2024, 6, 14))
     assert {r["file_name"] for r in found.collect()} == {"first.csv", "last.csv"}
     assert {os.path.basename(f) for f in found.inputFiles()} <= {"before.csv", "first.csv", "last.csv"}
+
+
+def test_text_exports_are_cut_into_files_that_many_tasks_read(spark, tmp_path):
+    rows = spark.range(0, 250_000, 1, 1).select("id", F.concat(F.lit("a;\n"), "id").alias("text"))
+    delimited.write_delimited(rows, str(tmp_path / "out"))
+    back = delimited.read_delimited(spark, str(tmp_path / "out"), rows.schema)
+    assert max(r["count"] for r in back.groupBy(F.input_file_name()).count().collect()) <= 100_000
+    assert back.count() == 250_000 and back.exceptAll(rows).isEmpty()
